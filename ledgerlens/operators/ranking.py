@@ -106,21 +106,19 @@ def distributed_rank(df: DataFrame, value: str, key: Sequence[str], out: str,
     v = F.col(value).asc_nulls_first() if ascending else F.col(value).desc_nulls_last()
     order = [v, *[F.col(k).asc() for k in key]]
     positioned = global_positions(df, order, num_partitions=num_partitions)
-    part_firsts = positioned.groupBy("_range_partition", value).agg(
-        F.min("_position").alias("_part_first"))
-    value_firsts = part_firsts.groupBy(value).agg(F.min("_part_first").alias("_first"))
-    firsts = (part_firsts.join(value_firsts, value_firsts[value].eqNullSafe(part_firsts[value]))
-                         .select(part_firsts["_range_partition"], part_firsts[value],
-                                 F.col("_first")))
+    part_firsts = (positioned.groupBy(F.col("_range_partition").alias("_rp"),
+                                      F.col(value).alias("_rv"))
+                             .agg(F.min("_position").alias("_part_first")))
+    value_firsts = part_firsts.groupBy(F.col("_rv").alias("_vv")).agg(
+        F.min("_part_first").alias(out))
+    firsts = part_firsts.join(value_firsts, F.col("_rv").eqNullSafe(F.col("_vv"))) \
+                        .select("_rp", "_rv", out)
     joined = positioned.join(
-        firsts,
-        (positioned["_range_partition"] == firsts["_range_partition"])
-        & positioned[value].eqNullSafe(firsts[value]))
-    cols = [positioned[c] for c in df.columns]
-    extra = [F.col("_first").cast("long").alias(out)]
+        firsts, (F.col("_range_partition") == F.col("_rp")) & F.col(value).eqNullSafe(F.col("_rv")))
+    extra = [F.col(out).cast("long").alias(out)]
     if with_count:
-        extra.append(positioned["_count"].alias(with_count))
-    return joined.select(*cols, *extra)
+        extra.append(F.col("_count").alias(with_count))
+    return joined.select(*df.columns, *extra)
 
 
 def distributed_percent_rank(df: DataFrame, value: str, key: Sequence[str],
@@ -133,31 +131,32 @@ def distributed_percent_rank(df: DataFrame, value: str, key: Sequence[str],
 
 
 def exact_percentiles(df: DataFrame, value: str, ps: Sequence[float], *,
-                      key: Sequence[str] = (), p_col: str = "p",
+                      key: Sequence[str], p_col: str = "p",
                       out: str = "value", num_partitions: int | None = None) -> DataFrame:
     """Linearly interpolated percentiles of a column over the whole table.
 
     For each p the value is interpolated at 0-based position p * (n - 1) of
-    the ascending non-NULL values, as ``percentile_cont`` does. Only the two
+    the ascending non-NULL values, as ``percentile_cont`` does. ``key`` is a
+    unique key that spreads equal values over range partitions. Only the two
     rows around each position leave their partitions. Returns one row per p,
     and no rows when the column has no values.
     """
-    spark = df.sparkSession
     vals = df.where(F.col(value).isNotNull()).select(
         F.col(value).cast("double").alias("_v"), *key)
-    tie = [F.col(k).asc() for k in key] if key else [F.monotonically_increasing_id().asc()]
-    positioned = global_positions(vals, [F.col("_v").asc(), *tie],
+    positioned = global_positions(vals, [F.col("_v").asc(), *[F.col(k).asc() for k in key]],
                                   num_partitions=num_partitions)
-    counts = positioned.select("_count").limit(1)
-    probes = (spark.createDataFrame([(float(p),) for p in ps], f"{p_col} double")
-                   .crossJoin(counts)
-                   .withColumn("_h", F.col(p_col) * (F.col("_count") - 1))
-                   .withColumn("_lo", F.floor("_h") + 1)
-                   .withColumn("_hi", F.ceil("_h") + 1))
+    counts = positioned.groupBy("_range_partition").agg(F.max("_count").alias("_count")) \
+                       .agg(F.max("_count").alias("_count"))
+    probes = (counts.where(F.col("_count") > 0)
+                    .select(F.explode(F.array(*[F.lit(float(p)) for p in ps])).alias(p_col),
+                            "_count")
+                    .withColumn("_h", F.col(p_col) * (F.col("_count") - 1))
+                    .withColumn("_lo", (F.floor("_h") + 1).cast("long"))
+                    .withColumn("_hi", (F.ceil("_h") + 1).cast("long")))
     lo = positioned.select(F.col("_position").alias("_lo"), F.col("_v").alias("_vlo"))
     hi = positioned.select(F.col("_position").alias("_hi"), F.col("_v").alias("_vhi"))
-    # both probe frames hold one row per requested p
-    picked = (F.broadcast(probes).join(lo, "_lo").join(hi, "_hi"))
+    # the probe frame holds one row per requested p
+    picked = F.broadcast(probes).join(lo, "_lo").join(hi, "_hi")
     frac = F.col("_h") - (F.col("_lo") - 1)
     return picked.select(
         p_col, (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias(out))
@@ -176,3 +175,31 @@ def percent_rank_score(value: str) -> Column:
     """
     pr = F.percent_rank().over(Window.orderBy(F.col(value).asc_nulls_first()))
     return F.round((pr * 100).cast("decimal(38,18)"), 2).cast("decimal(5,2)")
+
+
+def global_running_sum(df: DataFrame, order: Sequence[Column], value: str, out: str,
+                       total: str | None = None,
+                       num_partitions: int | None = None) -> DataFrame:
+    """Running sum of ``value`` in ``order`` (ending with a unique key), row included.
+
+    Each range partition sums its own rows in order; the totals of earlier
+    partitions, one row per partition, are added back as an offset.
+    """
+    positioned = global_positions(df, order, num_partitions=num_partitions)
+    inside = Window.partitionBy("_range_partition").orderBy("_local") \
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_sums = positioned.withColumn("_local_sum", F.sum(value).over(inside))
+    part_sums = positioned.groupBy("_range_partition").agg(F.sum(value).alias("_part_sum"))
+    before = Window.orderBy("_range_partition").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_sums.select(
+        "_range_partition",
+        F.sum("_part_sum").over(before).alias("_sum_offset"),
+        F.sum("_part_sum").over(Window.partitionBy()).alias("_sum_total"))
+    running = F.coalesce(F.col("_sum_offset"), F.lit(0)) + F.col("_local_sum")
+    result = local_sums.join(F.broadcast(offsets), "_range_partition") \
+                       .withColumn(out, running.cast(df.schema[value].dataType))
+    keep = [*df.columns, out]
+    if total:
+        result = result.withColumn(total, F.col("_sum_total"))
+        keep.append(total)
+    return result.select(*keep, "_position")
