@@ -105,7 +105,7 @@ def allocation_report(t: SalesTables, reward_low_cac: bool = False,
     w = allocation_weights(opportunity_score(efficiency_quartiles(unit_economics(t)),
                                              reward_low_cac))
     dollars = F.col("allocation_weight") * F.lit(Decimal(budget))
-    roi4 = F.round(F.col("roi").cast("decimal(38,10)"), 4)
+    roi4 = F.round(F.col("roi").cast("decimal(38,10)"), 4).cast("decimal(20,4)")
     return (w.orderBy(F.col("opportunity_score").desc(), "territory_id")
              .select("region", "investment_tier",
                      money_text("sales_ytd").alias("current_revenue"),
