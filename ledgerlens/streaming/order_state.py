@@ -1,0 +1,52 @@
+"""Per-order state for the header feed: from an order's rows in a
+micro-batch and its stored state, the signed change events to emit.
+
+The state holds the order's current version (highest revision) and its
+earliest arrival. When either changes, the old version is retracted (-1)
+and the new one added (+1). This module depends on pandas only and is
+shipped to Python workers by value, so they need not import the package.
+"""
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+EVENT_COLUMNS = ["sign", "sales_order_id", "territory_id", "customer_id", "order_date",
+                 "total_due", "first_arrival"]
+
+
+def _py(v):
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.to_pydatetime()
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def order_events(key, batches, state):
+    """Signed change events for one order from its rows in this micro-batch."""
+    rows = pd.concat(list(batches), ignore_index=True)
+    top = rows.loc[rows["revision_number"].idxmax()]
+    arrival = _py(rows["modified_date"].min())
+    incoming = (int(top["revision_number"]), _py(top["territory_id"]), _py(top["customer_id"]),
+                _py(top["order_date"]), _py(top["total_due"]), arrival)
+    old = tuple(state.get) if state.exists else None
+    if old is None:
+        new = incoming
+    else:
+        keep = old if old[0] >= incoming[0] else incoming
+        new = keep[:5] + (min(old[5], arrival),)
+        if new == old:
+            return
+    out = []
+    if old is not None:
+        out.append((-1, key[0], *old[1:]))
+    out.append((1, key[0], *new[1:]))
+    state.update(new)
+    yield pd.DataFrame(out, columns=EVENT_COLUMNS, dtype=object)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
