@@ -75,9 +75,9 @@ def gaps(t: SalesTables, min_margin: float = MIN_MARGIN,
          multiplier: Decimal = MULTIPLIER) -> DataFrame:
     """Per territory and qualifying category, customers of the territory who
     never bought the category in any territory, and the potential revenue."""
+    # one row per qualifying category, materialised once for both uses below
     qualifying = category_margins(t, min_margin).select(
-        "product_category_id", "category_name", "avg_margin")
-    # one array with an entry per qualifying category
+        "product_category_id", "category_name", "avg_margin").checkpoint(eager=True)
     qual_array = qualifying.select(F.collect_list(F.struct(*qualifying.columns))).scalar()
     pairs = (facts.orders(t, ["customer_id", "territory_id"])
              .select("customer_id", "territory_id").distinct()
@@ -120,8 +120,8 @@ def territory_totals(gap_df: DataFrame) -> DataFrame:
         F.sum("potential_customers").alias("total_targets"),
         F.count_distinct("product_category_id").alias("opportunities"),
         F.sum("potential_revenue").cast("decimal(38,8)").alias("total_potential_revenue"))
-    # one row per territory: a fixed, small table
-    q3 = per.select(small_percentile("total_targets", 0.75)).scalar()
+    # one row per territory, a fixed, small table: a window over all of it
+    q3 = small_percentile("total_targets", 0.75).over(Window.partitionBy())
     return per.select("*", q3.alias("q3_targets"))
 
 

@@ -59,7 +59,7 @@ def yoy_growth(annual: DataFrame, key: str = "product_id",
 
 
 def averages(growth_df: DataFrame, key: str = "product_id",
-             revenue: str = "annual_revenue") -> DataFrame:
+             revenue: str = "annual_revenue", extra: list[str] = ()) -> DataFrame:
     """Mean revenue and mean growth over the years with known growth.
 
     The growth mean is summed as a decimal so it does not depend on the
@@ -68,7 +68,8 @@ def averages(growth_df: DataFrame, key: str = "product_id",
     known = growth_df.where(F.col("growth_rate").isNotNull())
     return known.groupBy(key).agg(
         F.avg(revenue).cast("decimal(38,10)").alias("avg_revenue"),
-        F.avg(F.col("growth_rate").cast("decimal(38,18)")).cast("double").alias("avg_growth"))
+        F.avg(F.col("growth_rate").cast("decimal(38,18)")).cast("double").alias("avg_growth"),
+        *[F.first(c).alias(c) for c in extra])
 
 
 def thresholds(avgs: DataFrame, key: str, ps=(0.25, 0.75)) -> dict[str, F.Column]:
@@ -82,6 +83,13 @@ def thresholds(avgs: DataFrame, key: str, ps=(0.25, 0.75)) -> dict[str, F.Column
 
 
 def classify(avgs: DataFrame, key: str) -> DataFrame:
+    """Quadrant label from the 75th percentiles of both means.
+
+    The means (one row per product or category) are checkpointed first, so
+    the thresholds and the labels read the same values and the line
+    aggregation behind them runs once.
+    """
+    avgs = avgs.checkpoint(eager=True)
     thr = thresholds(avgs, key)
     high_rev = F.col("avg_revenue") >= thr["q3_revenue"]
     high_growth = F.col("avg_growth") >= thr["q3_growth"]
@@ -93,9 +101,10 @@ def classify(avgs: DataFrame, key: str) -> DataFrame:
 
 def growth_matrix(t: SalesTables) -> DataFrame:
     annual = annual_revenue(t)
-    classified = classify(averages(yoy_growth(annual)), "product_id")
-    names = annual.select("product_id", "product_name", "product_category").distinct()
-    return (classified.join(names, "product_id")
+    avgs = averages(yoy_growth(annual).withColumn(
+        "_names", F.struct("product_name", "product_category")), extra=["_names"])
+    classified = classify(avgs, "product_id")
+    return (classified.select("*", "_names.*")
             .orderBy("product_category", F.col("avg_revenue").desc(), "product_id")
             .select("product_id", "product_category", "product_name",
                     money_text("avg_revenue").alias("average_revenue"),
@@ -123,7 +132,7 @@ def product_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_growth_thresholds(spark: SparkSession, root: str) -> DataFrame:
-    avgs = averages(yoy_growth(annual_revenue(_tables(spark, root))))
+    avgs = averages(yoy_growth(annual_revenue(_tables(spark, root)))).checkpoint(eager=True)
     thr = thresholds(avgs, "product_id")
     return avgs.select("product_id", "avg_revenue", "avg_growth",
                        *[thr[n].alias(n) for n in ("q1_revenue", "q3_revenue",
