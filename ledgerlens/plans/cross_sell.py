@@ -30,20 +30,29 @@ MEDIUM = "Medium Priority"
 LOW = "Low Priority"
 
 
-def _customer_products(t: SalesTables, order_cols: list[str]) -> DataFrame:
-    """Distinct (order columns..., product) over lines of current orders."""
-    return (facts.order_lines(t, order_cols, ["product_id"])
-            .select(*order_cols, "product_id").distinct())
+def _line_counts(t: SalesTables) -> DataFrame:
+    return (facts.order_lines(t, ["customer_id", "territory_id"], ["product_id"])
+            .groupBy("customer_id", "territory_id", "product_id")
+            .agg(F.count("*").alias("lines")))
+
+
+def purchases(t: SalesTables) -> DataFrame:
+    """Lines of current orders per (customer, order territory, product).
+
+    Margins and purchase history both start here, so the line-to-order join
+    runs once per job; the table is checkpointed on first use.
+    """
+    return t.derived("cross_sell_purchases", _line_counts)
 
 
 def purchase_history(t: SalesTables) -> DataFrame:
     """Distinct (customer, store, order territory, category) bought.
 
-    Lines are reduced to distinct (customer, territory, product) before the
+    Purchases are reduced to products per (customer, territory) before the
     product hierarchy is joined, then to categories.
     """
-    cp = (_customer_products(t, ["customer_id", "territory_id"])
-          .join(F.broadcast(t.territory.select("territory_id")), "territory_id", "left_semi"))
+    cp = (purchases(t).join(F.broadcast(t.territory.select("territory_id")),
+                            "territory_id", "left_semi"))
     cats = (cp.join(facts.product_hierarchy(t), "product_id")
             .select("customer_id", "territory_id", "product_category_id", "category_name")
             .distinct())
@@ -56,8 +65,7 @@ def purchase_history(t: SalesTables) -> DataFrame:
 def category_margins(t: SalesTables, min_margin: float = MIN_MARGIN) -> DataFrame:
     """Line-weighted mean of list price minus standard cost, and distinct
     buyers, per category whose mean margin is strictly above ``min_margin``."""
-    per = (facts.order_lines(t, ["customer_id"], ["product_id"])
-           .groupBy("product_id", "customer_id").agg(F.count("*").alias("lines")))
+    per = purchases(t).groupBy("product_id", "customer_id").agg(F.sum("lines").alias("lines"))
     hier = facts.product_hierarchy(t, ["list_price", "standard_cost"])
     joined = per.join(hier, "product_id")
     margin = F.col("list_price") - F.col("standard_cost")
@@ -163,8 +171,7 @@ def cross_sell_priority(spark: SparkSession, root: str) -> DataFrame:
 
 def _bought_categories(t: SalesTables) -> DataFrame:
     """Distinct (customer, category) over lines of a known customer's orders."""
-    cp = (_customer_products(t, ["customer_id"])
-          .join(facts.product_hierarchy(t), "product_id")
+    cp = (purchases(t).join(facts.product_hierarchy(t), "product_id")
           .select("customer_id", "product_category_id").distinct())
     return cp.join(facts.known_customers(t), "customer_id", "left_semi")
 

@@ -68,6 +68,14 @@ class SalesTables:
     root: str
     drop_invalid_rows: bool = False
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _derived: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+
+    def derived(self, name: str, build) -> DataFrame:
+        """A table built from these tables once, checkpointed, and shared by
+        every step of a job that asks for it by ``name``."""
+        if name not in self._derived:
+            self._derived[name] = build(self).checkpoint(eager=True)
+        return self._derived[name]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
