@@ -2,15 +2,20 @@
 
 A batch row inserts a new key, or replaces the stored row when its revision
 is higher; equal or lower revisions change nothing. Each merge writes only
-the rows that win against the stored table, as a new folder, and then a
-marker recording the batch; the table is the winning rows of all recorded
-batches, of which the latest per key is current. Files are only ever added,
-so a stop at any point leaves the recorded batches intact, and a rerun skips
-recorded batches and resumes with the first unrecorded one.
+the rows that win against the stored table, as a new folder
+``batches/seq=<n>/attempt=<uuid>``, and then publishes a small marker file
+recording the batch name and that folder. The table is the winning rows of
+all recorded batches; since a winner always carries a higher revision than
+what it replaces, the row from the latest batch per key is current.
+
+Files are only ever added. A stop before the marker leaves an unrecorded
+folder that nothing reads; a rerun skips recorded batches and resumes with
+the first unrecorded one, so no batch is applied twice.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -18,11 +23,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.sources.writers import is_complete
-
-_MARKER = T.StructType([T.StructField("seq", T.LongType()), T.StructField("batch", T.StringType()),
-                        T.StructField("path", T.StringType()), T.StructField("rows", T.LongType())])
-
 
 class RevisionTable:
     """Rows keyed by ``key``; a row replaces the stored one if ``version`` is higher."""
@@ -31,59 +31,89 @@ class RevisionTable:
                  key: str = "sales_order_id", version: str = "revision_number"):
         self.spark, self.target, self.schema = spark, target.rstrip("/"), schema
         self.key, self.version = key, version
-
-    def _list(self, folder: str) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.target).getFileSystem(
+            spark.sparkContext._jsc.hadoopConfiguration())
+        self._markers = self._read_markers()
+
+    def _read_markers(self) -> list[dict]:
+        folder = self._path(f"{self.target}/applied")
+        if not self._fs.exists(folder):
             return []
-        return sorted(s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory())
+        marks = []
+        for status in self._fs.listStatus(folder):
+            name = status.getPath().getName()
+            if not name.endswith(".json"):
+                continue
+            stream = self._fs.open(status.getPath())
+            try:
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                marks.append(json.loads(reader.readLine()))
+            finally:
+                stream.close()
+        return sorted(marks, key=lambda m: m["seq"])
+
+    def _publish(self, marker: dict) -> None:
+        """Write the marker under a temporary name and rename it into place."""
+        final = self._path(f"{self.target}/applied/{marker['seq']:06d}.json")
+        temp = self._path(f"{self.target}/applied/_{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(temp, False)
+        try:
+            out.write(bytearray(json.dumps(marker).encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(temp, final):
+            raise RuntimeError(f"could not record batch {marker['batch']} at {final}")
 
-    def markers(self) -> list[dict]:
+    def applied(self) -> list[str]:
         """Recorded batches in the order they were applied."""
-        done = [m for m in self._list(f"{self.target}/applied") if is_complete(self.spark, m)]
-        if not done:
-            return []
-        rows = self.spark.read.schema(_MARKER).parquet(*done).collect()  # one row per batch
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+        return [m["batch"] for m in self._markers]
 
-    def applied(self) -> list[str]:
-        return [m["batch"] for m in self.markers()]
+    def _winners(self) -> DataFrame | None:
+        if not self._markers:
+            return None
+        fields = self.schema.fields + [T.StructField("seq", T.LongType()),
+                                       T.StructField("attempt", T.StringType())]
+        return (self.spark.read.option("basePath", f"{self.target}/batches")
+                .schema(T.StructType(fields))
+                .parquet(*[m["path"] for m in self._markers]))
 
     def table(self) -> DataFrame:
         """The current rows: per key, the row of the latest recorded batch."""
-        marks = self.markers()
-        if not marks:
+        rows = self._winners()
+        if rows is None:
             return self.spark.createDataFrame([], self.schema)
-        parts = [self.spark.read.schema(self.schema).parquet(m["path"])
-                 .withColumn("_seq", F.lit(m["seq"])) for m in marks]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        w = Window.partitionBy(self.key).orderBy(F.col("_seq").desc())
+        w = Window.partitionBy(self.key).orderBy(F.col("seq").desc())
         return (rows.withColumn("_rank", F.row_number().over(w))
-                    .where(F.col("_rank") == 1).drop("_rank", "_seq"))
+                    .where(F.col("_rank") == 1).select(*self.schema.fieldNames()))
 
     def merge(self, name: str, batch: DataFrame) -> bool:
         """Merge one batch unless it is already recorded; True if it was merged."""
-        marks = self.markers()
-        if name in [m["batch"] for m in marks]:
+        if name in self.applied():
             return False
         w = Window.partitionBy(self.key).orderBy(F.col(self.version).desc())
         best = (batch.withColumn("_rank", F.row_number().over(w))
                      .where(F.col("_rank") == 1).drop("_rank"))
-        stored = self.table().select(F.col(self.key).alias("_k"),
-                                     F.col(self.version).alias("_stored"))
-        winners = (best.join(stored, best[self.key] == stored["_k"], "left")
-                       .where(F.col("_stored").isNull() | (F.col(self.version) > F.col("_stored")))
-                       .select(*self.schema.fieldNames()))
-        seq = len(marks)
-        path = f"{self.target}/batches/{seq:06d}-{uuid.uuid4().hex}"
+        rows = self._winners()
+        if rows is None:
+            winners = best.select(*self.schema.fieldNames())
+        else:
+            # only the key and revision columns are read, and the maximum
+            # per key is combined map-side
+            stored = rows.groupBy(F.col(self.key).alias("_k")).agg(
+                F.max(self.version).alias("_stored"))
+            winners = (best.join(stored, best[self.key] == stored["_k"], "left")
+                           .where(F.col("_stored").isNull()
+                                  | (F.col(self.version) > F.col("_stored")))
+                           .select(*self.schema.fieldNames()))
+        seq = len(self._markers)
+        path = f"{self.target}/batches/seq={seq}/attempt={uuid.uuid4().hex}"
         winners.write.parquet(path)
-        count = self.spark.read.parquet(path).count()
-        marker = self.spark.createDataFrame([(seq, name, path, count)], _MARKER)
-        marker.coalesce(1).write.parquet(f"{self.target}/applied/{seq:06d}-{uuid.uuid4().hex}")
+        marker = {"seq": seq, "batch": name, "path": path}
+        self._publish(marker)
+        self._markers.append(marker)
         return True
 
 
