@@ -13,6 +13,8 @@ from ledgerlens.plans import (allocation, approx, batch_run, cross_sell, custome
 from ledgerlens.streaming import feeds
 
 JOBS = {
+    "order_status_funnel": trends.order_status_funnel,
+    "freight_cost_share": trends.freight_cost_share,
     "territory_growth_profit": territory.territory_growth_profit,
     "territory_quartile_ranking": territory.territory_quartile_ranking,
     "territory_quartiles": territory.territory_quartiles,
@@ -95,6 +97,8 @@ JOBS = {
 }
 
 REFERENCE_SQL = {
+    "order_status_funnel": trends.ORDER_STATUS_FUNNEL_SQL,
+    "freight_cost_share": trends.FREIGHT_COST_SHARE_SQL,
     "territory_growth_profit": territory.TERRITORY_GROWTH_PROFIT_SQL,
     "territory_quartile_ranking": territory.TERRITORY_QUARTILE_RANKING_SQL,
     "territory_quartiles": territory.TERRITORY_QUARTILES_SQL,

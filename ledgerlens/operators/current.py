@@ -41,12 +41,3 @@ def distinct_lines(detail: DataFrame, columns: Sequence[str] | None = None) -> D
     """
     cols = list(dict.fromkeys([LINE_KEY, *(columns or detail.columns)]))
     return detail.select(*cols).distinct()
-
-
-def current_order_lines(orders: DataFrame, lines: DataFrame,
-                        order_columns: Sequence[str],
-                        line_columns: Sequence[str]) -> DataFrame:
-    """Distinct lines joined to their current order; lines without one drop."""
-    o = orders.select(ORDER_KEY, *[c for c in order_columns if c != ORDER_KEY])
-    li = distinct_lines(lines, [ORDER_KEY, *[c for c in line_columns if c != ORDER_KEY]])
-    return li.join(o, ORDER_KEY, "inner")

@@ -41,11 +41,6 @@ def order_lines(t: SalesTables, order_columns: Sequence[str],
     return lines(t, line_columns).join(orders(t, order_columns), ORDER_KEY, "inner")
 
 
-def territories(t: SalesTables) -> DataFrame:
-    """Territories with their label; a fixed-size table, safe to broadcast."""
-    return F.broadcast(t.territory.withColumn("territory", territory_label()))
-
-
 def territory_labels(t: SalesTables) -> DataFrame:
     return F.broadcast(t.territory.select(
         "territory_id", territory_label().alias("territory")))

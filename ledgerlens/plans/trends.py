@@ -159,6 +159,38 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return per.select("online_order_flag", "lines", "orders", share.alias("share"))
 
 
+STATUS_GROUPS = {"open_orders": (1, 2, 3), "rejected_orders": (4,), "shipped_orders": (5,),
+                 "cancelled_orders": (6,)}
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders per territory and order month by status group (open
+    1-3, rejected 4, shipped 5, cancelled 6), with shipped revenue and the
+    share of orders that shipped. A NULL territory is its own group."""
+    o = facts.orders(_tables(spark, root), ["territory_id", "order_date", "status", "total_due"])
+    shipped = F.col("status") == 5
+    per = o.groupBy("territory_id", month_start("order_date").alias("order_month")).agg(
+        F.count("*").alias("orders"),
+        *[F.count(F.when(F.col("status").isin(*codes), 1)).alias(name)
+          for name, codes in STATUS_GROUPS.items()],
+        F.sum(F.when(shipped, F.col("total_due"))).cast("decimal(38,4)").alias("shipped_revenue"))
+    return per.withColumn("shipped_share", F.col("shipped_orders") / F.col("orders"))
+
+
+def freight_cost_share(spark: SparkSession, root: str) -> DataFrame:
+    """Freight against goods value per ship method, territory and order month:
+    orders, summed freight and sub_total, and freight as a share of sub_total
+    (NULL when the sub_total is 0). A NULL territory is its own group."""
+    o = facts.orders(_tables(spark, root), ["ship_method_id", "territory_id", "order_date",
+                                            "freight", "sub_total"])
+    per = o.groupBy("ship_method_id", "territory_id",
+                    month_start("order_date").alias("order_month")).agg(
+        F.count("*").alias("orders"),
+        F.sum("freight").cast("decimal(38,4)").alias("freight"),
+        F.sum("sub_total").cast("decimal(38,4)").alias("sub_total"))
+    return per.withColumn("freight_share", ratio("freight", "sub_total"))
+
+
 def product_pair_affinity(spark: SparkSession, root: str, min_share: float = 0.001,
                           min_count: int = 2) -> DataFrame:
     """Pairs of products in the same basket with support, confidence and lift.
@@ -306,3 +338,22 @@ SELECT product_a, product_b, together, together / n.n AS support,
 FROM pr, n, s sa, s sb
 WHERE sa.product_id = product_a AND sb.product_id = product_b
   AND together >= greatest(2, 0.001 * n.n)"""
+
+ORDER_STATUS_FUNNEL_SQL = f"""WITH {CURRENT_ORDERS}
+SELECT territory_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS orders,
+       count(*) FILTER (WHERE status IN (1, 2, 3)) AS open_orders,
+       count(*) FILTER (WHERE status = 4) AS rejected_orders,
+       count(*) FILTER (WHERE status = 5) AS shipped_orders,
+       count(*) FILTER (WHERE status = 6) AS cancelled_orders,
+       CAST(sum(total_due) FILTER (WHERE status = 5) AS DECIMAL(38,4)) AS shipped_revenue,
+       count(*) FILTER (WHERE status = 5) / count(*) AS shipped_share
+FROM cur GROUP BY ALL"""
+
+FREIGHT_COST_SHARE_SQL = f"""WITH {CURRENT_ORDERS},
+p AS (
+    SELECT ship_method_id, territory_id, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+           count(*) AS orders, CAST(sum(freight) AS DECIMAL(38,4)) AS freight,
+           CAST(sum(sub_total) AS DECIMAL(38,4)) AS sub_total
+    FROM cur GROUP BY ALL
+)
+SELECT *, CASE WHEN sub_total <> 0 THEN CAST(freight AS DOUBLE) / CAST(sub_total AS DOUBLE) END AS freight_share FROM p"""
