@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: adaptive execution for runtime re-planning and
 # skew splitting, UTC session time so timestamps without zone read as stored,
-# and no web UI.
+# a RocksDB state store, since streaming state without a watermark grows
+# with the number of orders and must not live on the JVM heap, and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -27,10 +27,21 @@ def _py(v):
 
 
 def order_events(key, batches, state):
-    """Signed change events for one order from its rows in this micro-batch."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    top = rows.loc[rows["revision_number"].idxmax()]
-    arrival = _py(rows["modified_date"].min())
+    """Signed change events for one order from its rows in this micro-batch.
+
+    The rows arrive as Arrow-sized chunks; each chunk is folded into the
+    highest revision seen and the earliest arrival, so memory stays bounded
+    by the chunk size however many copies of the order arrive.
+    """
+    top, arrival = None, None
+    for chunk in batches:
+        best = chunk.loc[chunk["revision_number"].idxmax()]
+        if top is None or int(best["revision_number"]) > int(top["revision_number"]):
+            top = best
+        first = _py(chunk["modified_date"].min())
+        arrival = first if arrival is None else min(arrival, first)
+    if top is None:
+        return
     incoming = (int(top["revision_number"]), _py(top["territory_id"]), _py(top["customer_id"]),
                 _py(top["order_date"]), _py(top["total_due"]), arrival)
     old = tuple(state.get) if state.exists else None
