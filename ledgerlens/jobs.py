@@ -9,10 +9,32 @@ which the test suite compares with the job.
 from __future__ import annotations
 
 from ledgerlens.plans import (allocation, approx, batch_run, cross_sell, customers, models,
-                              products, quality, sampling, scorecard, territory, trends)
+                              products, quality, sampling, scorecard, territory, trends,
+                              views)
 from ledgerlens.streaming import feeds
 
 JOBS = {
+    "customer_average_order_cents": views.customer_average_order_cents,
+    "customer_order_span": views.customer_order_span,
+    "customer_territory_pairs": views.customer_territory_pairs,
+    "customer_types": views.customer_types,
+    "large_online_orders": views.large_online_orders,
+    "order_customers": views.order_customers,
+    "order_line_sums": views.order_line_sums,
+    "order_tax_rate_values": views.order_tax_rate_values,
+    "order_tax_rates": views.order_tax_rates,
+    "order_total_check": views.order_total_check,
+    "order_years": views.order_years,
+    "orders_before_today": views.orders_before_today,
+    "orders_per_year": views.orders_per_year,
+    "orders_without_lines": views.orders_without_lines,
+    "product_known_growth": views.product_known_growth,
+    "product_line_counts": views.product_line_counts,
+    "territory_average_order_value": views.territory_average_order_value,
+    "territory_labels_table": views.territory_labels_table,
+    "territory_order_revenue": views.territory_order_revenue,
+    "territory_table": views.territory_table,
+    "territory_with_profit": views.territory_with_profit,
     "order_status_funnel": trends.order_status_funnel,
     "freight_cost_share": trends.freight_cost_share,
     "territory_growth_profit": territory.territory_growth_profit,
@@ -97,6 +119,27 @@ JOBS = {
 }
 
 REFERENCE_SQL = {
+    "customer_average_order_cents": views.CUSTOMER_AVERAGE_ORDER_CENTS_SQL,
+    "customer_order_span": views.CUSTOMER_ORDER_SPAN_SQL,
+    "customer_territory_pairs": views.CUSTOMER_TERRITORY_PAIRS_SQL,
+    "customer_types": views.CUSTOMER_TYPES_SQL,
+    "large_online_orders": views.LARGE_ONLINE_ORDERS_SQL,
+    "order_customers": views.ORDER_CUSTOMERS_SQL,
+    "order_line_sums": views.ORDER_LINE_SUMS_SQL,
+    "order_tax_rate_values": views.ORDER_TAX_RATE_VALUES_SQL,
+    "order_tax_rates": views.ORDER_TAX_RATES_SQL,
+    "order_total_check": views.ORDER_TOTAL_CHECK_SQL,
+    "order_years": views.ORDER_YEARS_SQL,
+    "orders_before_today": views.ORDERS_BEFORE_TODAY_SQL,
+    "orders_per_year": views.ORDERS_PER_YEAR_SQL,
+    "orders_without_lines": views.ORDERS_WITHOUT_LINES_SQL,
+    "product_known_growth": views.PRODUCT_KNOWN_GROWTH_SQL,
+    "product_line_counts": views.PRODUCT_LINE_COUNTS_SQL,
+    "territory_average_order_value": views.TERRITORY_AVERAGE_ORDER_VALUE_SQL,
+    "territory_labels_table": views.TERRITORY_LABELS_TABLE_SQL,
+    "territory_order_revenue": views.TERRITORY_ORDER_REVENUE_SQL,
+    "territory_table": views.TERRITORY_TABLE_SQL,
+    "territory_with_profit": views.TERRITORY_WITH_PROFIT_SQL,
     "order_status_funnel": trends.ORDER_STATUS_FUNNEL_SQL,
     "freight_cost_share": trends.FREIGHT_COST_SHARE_SQL,
     "territory_growth_profit": territory.TERRITORY_GROWTH_PROFIT_SQL,
