@@ -7,7 +7,6 @@ key that appears on a large share of rows is looked up, not gathered.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
