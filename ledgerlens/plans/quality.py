@@ -7,7 +7,6 @@ key that appears on a large share of rows is looked up, not gathered.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,14 +25,26 @@ def _tables(spark: SparkSession, root: str) -> SalesTables:
     return SalesTables(spark, root)
 
 
+def publish(spark: SparkSession, tables: dict[str, DataFrame], purpose: str) -> dict[str, DataFrame]:
+    """Write each table into a new folder under the checkpoint folder and
+    return them as read back from what was written."""
+    target = fresh_folder(spark, purpose)
+    return {name: spark.read.parquet(write_table(df, f"{target}/{name}"))
+            for name, df in tables.items()}
+
+
 def order_header_current(spark: SparkSession, root: str) -> DataFrame:
-    """One row per order: its highest revision, every column as delivered."""
-    return current_orders(_tables(spark, root).sales_order_header)
+    """The current-order table, written: per order its highest revision,
+    every column as delivered."""
+    cur = current_orders(_tables(spark, root).sales_order_header)
+    return publish(spark, {"current_orders": cur}, "current-orders")["current_orders"]
 
 
 def order_line_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    """One row per order line; only exact re-deliveries are removed."""
-    return distinct_lines(_tables(spark, root).sales_order_detail)
+    """The deduplicated line table, written: one row per order line; only
+    exact re-deliveries are removed."""
+    lines = distinct_lines(_tables(spark, root).sales_order_detail)
+    return publish(spark, {"order_lines": lines}, "order-lines")["order_lines"]
 
 
 def _flag_known(df: DataFrame, keys: DataFrame, col: str, flag: str) -> DataFrame:
@@ -64,10 +75,14 @@ def line_checks(t: SalesTables) -> DataFrame:
 
 
 def order_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that break a rule, with the first rule broken."""
+    """Lines that break a rule, with the first rule broken. Writes the clean
+    lines and the quarantine as two tables and returns the quarantine."""
     checked = line_checks(_tables(spark, root))
-    return checked.where(F.col("reason").isNotNull()).select(
-        "sales_order_detail_id", "sales_order_id", "reason")
+    written = publish(spark, {
+        "clean_lines": checked.where(F.col("reason").isNull()).drop("reason"),
+        "quarantined_lines": checked.where(F.col("reason").isNotNull()).select(
+            "sales_order_detail_id", "sales_order_id", "reason")}, "line-quarantine")
+    return written["quarantined_lines"]
 
 
 def clean_lines(t: SalesTables) -> DataFrame:
@@ -93,9 +108,15 @@ def order_checks(t: SalesTables) -> DataFrame:
 
 
 def order_header_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Current orders that break a rule, with the first rule broken."""
-    return order_checks(_tables(spark, root)).where(F.col("reason").isNotNull()).select(
-        "sales_order_id", "reason")
+    """Current orders that break a rule, with the first rule broken. Writes
+    the clean orders and the quarantine as two tables and returns the
+    quarantine."""
+    checked = order_checks(_tables(spark, root))
+    written = publish(spark, {
+        "clean_orders": checked.where(F.col("reason").isNull()).drop("reason"),
+        "quarantined_orders": checked.where(F.col("reason").isNotNull()).select(
+            "sales_order_id", "reason")}, "order-quarantine")
+    return written["quarantined_orders"]
 
 
 def clean_orders(t: SalesTables) -> DataFrame:
