@@ -52,8 +52,10 @@ def approx_frequent_products(spark: SparkSession, root: str,
     and is well within the allowed error.
     """
     lines = facts.lines(_tables(spark, root), ["product_id"])
-    n = lines.agg(F.count("*").alias("n")).select("n").scalar()
     per = lines.groupBy("product_id").agg(F.count("*").alias("lines_estimate"))
+    # the total is summed from the per-product counts, so the lines are
+    # deduplicated and counted once
+    n = per.agg(F.sum("lines_estimate").alias("n")).select("n").scalar()
     return per.where(F.col("lines_estimate") >= n * min_share)
 
 

@@ -73,12 +73,19 @@ def averages(growth_df: DataFrame, key: str = "product_id",
 
 
 def thresholds(avgs: DataFrame, key: str, ps=(0.25, 0.75)) -> dict[str, F.Column]:
-    """25th and 75th percentiles of both means, as scalar columns."""
+    """25th and 75th percentiles of both means, as scalar columns.
+
+    Both percentiles of a measure travel in one struct, so each measure costs
+    one scalar subquery.
+    """
     out = {}
     for name, col in (("revenue", "avg_revenue"), ("growth", "avg_growth")):
         pct = exact_percentiles(avgs, col, ps, key=[key])
-        for p, label in zip(ps, ("q1", "q3")):
-            out[f"{label}_{name}"] = pct.where(F.col("p") == p).select("value").scalar()
+        row = pct.agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(label)
+                        for p, label in zip(ps, ("q1", "q3"))])
+        packed = row.select(F.struct("q1", "q3").alias("q")).scalar()
+        for label in ("q1", "q3"):
+            out[f"{label}_{name}"] = packed.getField(label)
     return out
 
 
