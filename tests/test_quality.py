@@ -42,3 +42,25 @@ def test_model_load_counts(spark):
     rows = {r.table_name: r for r in JOBS["sales_model_load"](spark, data_dir("sf0.001")).collect()}
     assert len(rows) == 7
     assert rows["sales_order_header"].rows_read > rows["sales_order_header"].distinct_keys
+
+
+def test_extra_or_missing_column_is_rejected(spark, tmp_path):
+    src = read_table(spark, data_dir("sf0.001"), "product_category")
+    src.withColumn("note", F.lit("x")).write.parquet(f"{tmp_path}/extra/product_category.parquet")
+    src.drop("modified_date").write.parquet(f"{tmp_path}/missing/product_category.parquet")
+    for folder in ("extra", "missing"):
+        with pytest.raises(SchemaMismatch, match="product_category.parquet"):
+            read_table(spark, f"{tmp_path}/{folder}", "product_category")
+
+
+def test_rows_missing_required_values_are_rejected(spark, tmp_tables):
+    import builders as b
+    from ledgerlens.plans import territory
+
+    root, write = tmp_tables
+    # made up for the test: the second territory has no name
+    write("territory", [b.territory(1, "North", "US", 10, 5, 1, 1),
+                        (2, None, "US", "North America", *[b.money(v) for v in (9, 5, 1, 1)], b.T0)])
+    ids = {r.territory_id for r in territory.territory_growth_profit(spark, root).collect()}
+    assert ids == {1}
+    assert read_table(spark, root, "territory").count() == 2
