@@ -35,5 +35,8 @@ def test_scans_are_pruned(spark):
 
 
 def test_orders_deduplicated_with_group_limit(spark):
-    text = plan(JOBS["order_header_current"](spark, data_dir("sf0.001")))
-    assert "WindowGroupLimit" in text
+    from ledgerlens.operators.current import current_orders
+    from ledgerlens.sources.tables import read_table
+
+    header = read_table(spark, data_dir("sf0.001"), "sales_order_header")
+    assert "WindowGroupLimit" in plan(current_orders(header))
