@@ -40,3 +40,20 @@ def test_orders_deduplicated_with_group_limit(spark):
 
     header = read_table(spark, data_dir("sf0.001"), "sales_order_header")
     assert "WindowGroupLimit" in plan(current_orders(header))
+
+
+RANKED_OVER_GROWING_TABLES = ["customer_tertiles", "customer_revenue_deciles",
+                              "customer_abc_classes", "product_revenue_percent_rank",
+                              "product_revenue_percentiles", "repeat_purchase_intervals"]
+# what may sit on a single-partition exchange: the per-range-partition offset
+# frames (one row per partition) and aggregates without grouping keys
+BOUNDED_GATHERS = ("_range_partition", "keys=[]", "Window [sum(_rows", "Window [sum(_part_sum")
+
+
+@pytest.mark.parametrize("name", RANKED_OVER_GROWING_TABLES)
+def test_no_single_task_window_over_growing_tables(spark, name):
+    df = JOBS[name](spark, data_dir("sf0.001"))
+    lines = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple").split("\n")
+    for i, line in enumerate(lines):
+        if "SinglePartition" in line:
+            assert any(p in lines[i - 1] for p in BOUNDED_GATHERS), lines[i - 1]
