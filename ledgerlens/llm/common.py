@@ -15,8 +15,7 @@ from ledgerlens.session import checkpoint_dir
 # Largest number of narrow rows that a join may send to every executor.
 BROADCAST_ROWS = 500_000
 
-# Bytes that separate words: space, tab, line feed, vertical tab, form feed, return.
-WORD_BREAKS = b" \t\n\x0b\x0c\r"
+# What separates words: space, tab, line feed, vertical tab, form feed, return.
 WORD_BREAK_PATTERN = r"[ \t\n\x0B\f\r]+"
 
 
@@ -83,10 +82,12 @@ def row_blocks(offsets: np.ndarray, limit: int = 1 << 20) -> Iterator[tuple[int,
         first = last
 
 
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[list(WORD_BREAKS)] = False
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+# Bytes of words that also end at ASCII punctuation: digits, letters and all of UTF-8 beyond ASCII.
+_IS_TERM = np.zeros(256, bool)
+_IS_TERM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+# Byte translation that turns A-Z into a-z.
+LOWER_TABLE = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
+_LOWER = np.frombuffer(LOWER_TABLE, np.uint8)
 _BYTE_VALUES = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) \
     + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
@@ -126,13 +127,14 @@ class SliceHash:
         return mixed((self._sums[stops] - self._sums[starts]) * self._inverse[starts])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and stop byte of every word, and the number of words before each row.
+def term_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and stop byte of every term, and the number of terms before each row.
 
-    The last array has one more entry than there are rows. Words never cross rows.
+    Terms are runs of ASCII letters and digits and of any other characters.
+    The last array has one more entry than there are rows. Terms never cross rows.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = _IS_TERM[data]
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
@@ -141,3 +143,9 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     closes[edges - 1] |= inside[1:-1][edges - 1]
     starts = np.flatnonzero(opens)
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
+
+
+def term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every term, A-Z lower-cased, and the number of terms before each row."""
+    starts, stops, rows = term_spans(data, offsets)
+    return SliceHash(lower_ascii(data))(starts, stops), rows

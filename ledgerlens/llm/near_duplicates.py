@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import checkpointed, drop_documents, read_table
+from ledgerlens.llm.common import LOWER_TABLE, checkpointed, drop_documents, read_table
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -29,8 +29,6 @@ HASH_SEED = 42
 # Distinct fingerprints looked at to plan the search.
 PLAN_SAMPLE = 3000
 
-_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-
 
 def fingerprint(text: str | None, size: int = SHINGLE_WORDS) -> int:
     """SimHash of a text: bit b is set if most shingle hashes have it set.
@@ -40,7 +38,7 @@ def fingerprint(text: str | None, size: int = SHINGLE_WORDS) -> int:
     """
     from xxhash import xxh64_intdigest
 
-    words = (text or "").encode().translate(_LOWER).split()
+    words = (text or "").encode().translate(LOWER_TABLE).split()
     if not words:
         return 0
     joined = b" ".join(words)
