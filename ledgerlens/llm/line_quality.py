@@ -87,7 +87,8 @@ def host_lines(docs: DataFrame) -> DataFrame:
     return lines.select(
         "doc_id", "copy", "host", "place", F.col("line.hash").alias("line"),
         F.expr("xxhash64(get(lines, place - 1).hash, 0, get(lines, place + 1).hash)").alias("context"),
-        F.col("line.words").alias("words"))
+        F.col("line.words").alias("words"),
+        F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"]).alias("n_words"))
 
 
 def frequent_lines(lines: DataFrame, documents: DataFrame,
@@ -103,8 +104,8 @@ def frequent_lines(lines: DataFrame, documents: DataFrame,
             .where(F.col("n") >= min_share * F.col("host_documents")).select("host", "line"))
 
 
-def depleted_documents(docs: DataFrame, **limits: float) -> DataFrame:
-    """(doc_id, copy, words_removed) of documents that lose nearly all words with such lines.
+def boilerplate_words(docs: DataFrame, **limits: float) -> DataFrame:
+    """(doc_id, copy, words_removed, depleted) of documents that have such lines.
 
     ``copy`` is the text's hash, which keeps rows apart that share a doc_id.
     """
@@ -112,13 +113,11 @@ def depleted_documents(docs: DataFrame, **limits: float) -> DataFrame:
     frequent = sized(frequent_lines(lines, docs, **limits)).select(
         F.col("host").alias("_host"), F.col("line").alias("_line"))
     hits = (lines.join(frequent, (F.col("host") == F.col("_host")) & (F.col("line") == F.col("_line")))
-            .select("doc_id", "copy", "place", "words").distinct())
-    return hits.groupBy("doc_id", "copy").agg(F.sum("words").alias("words_removed"))
-
-
-def is_depleted(words_removed: str, n_words: str) -> F.Column:
-    left = F.col(n_words) - F.col(words_removed)
-    return (left < MIN_WORDS_LEFT) | (left < MIN_SHARE_LEFT * F.col(n_words))
+            .select("doc_id", "copy", "place", "words", "n_words").distinct())
+    left = F.col("n_words") - F.col("words_removed")
+    return hits.groupBy("doc_id", "copy", "n_words").agg(F.sum("words").alias("words_removed")).select(
+        "doc_id", "copy", "words_removed",
+        ((left < MIN_WORDS_LEFT) | (left < MIN_SHARE_LEFT * F.col("n_words"))).alias("depleted"))
 
 
 def judge_documents(docs: DataFrame, **limits: float) -> DataFrame:
@@ -128,25 +127,23 @@ def judge_documents(docs: DataFrame, **limits: float) -> DataFrame:
     source is a host of its own. A null or empty text fails the base rules.
     An empty table gives no rows.
     """
-    removed = depleted_documents(docs, **limits).select(
-        F.col("doc_id").alias("_doc"), F.col("copy").alias("_copy"), "words_removed")
+    removed = boilerplate_words(docs, **limits).withColumnsRenamed({"doc_id": "_doc", "copy": "_copy"})
     rows = measured(docs.select("doc_id", "text", "source")).select(
         F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("copy"), "metrics.*")
     joined = rows.join(removed, F.col("doc_id").eqNullSafe(F.col("_doc"))
                        & (F.col("copy") == F.col("_copy")), "left")
-    lost = F.coalesce("words_removed", F.lit(0))
-    kept = ~F.col("base_failed") & ~(
-        F.col("words_removed").isNotNull() & is_depleted("words_removed", "n_words"))
-    return joined.select("doc_id", *METRICS, F.coalesce(kept, ~F.col("base_failed")).alias("kept"),
-                         lost.cast("long").alias("n_boilerplate_words"))
+    return joined.select(
+        "doc_id", *METRICS, (~F.col("base_failed") & ~F.coalesce("depleted", F.lit(False))).alias("kept"),
+        F.coalesce("words_removed", F.lit(0)).cast("long").alias("n_boilerplate_words"))
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """``docs``, all columns, without documents that fail the base rules or are depleted."""
-    verdicts = judge_documents(docs)
-    depleted = verdicts.where(~F.col("kept") & ~F.col("base_failed")).select("doc_id")
-    passed = measured(docs).where(~F.col("metrics.base_failed")).select("row.*")
-    return drop_documents(passed, depleted)
+    # The one-element explode keeps the filter from being merged into the
+    # expressions below it, which would then run once per array element.
+    passed = (measured(docs).select("row", F.explode(F.array("metrics")).alias("metrics"))
+              .where(~F.col("metrics.base_failed")).select("row.*"))
+    return drop_documents(passed, boilerplate_words(docs).where("depleted").select("doc_id"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

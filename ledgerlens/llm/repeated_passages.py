@@ -323,13 +323,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
 def keep_first_passages(docs: DataFrame) -> DataFrame:
     """``docs``, all columns, with repeated passages cut out of ``text``.
 
-    Halves of characters that a cut leaves behind go too. ``n_chars``, if
+    Halves of characters that a cut leaves behind go too, as do replacement
+    characters (U+FFFD) of cut texts. ``n_chars``, if
     there, is set to the new length. Documents that lose all their text go.
     """
     cut = saved(remove_repeated_passages(docs).where("n_removed > 0")
                 .select(F.col("doc_id").alias("_doc"), F.col("kept").alias("_kept")).distinct())
     text = F.when(F.col("_doc").isNull(), F.col("row.text")).otherwise(
-        F.regexp_replace(F.decode("_kept", F.lit("utf-8")), "�", ""))
+        F.translate(F.make_valid_utf8(F.col("_kept").cast("string")), "\ufffd", ""))
     joined = docs.select(F.struct("*").alias("row")).join(cut, F.col("row.doc_id") == F.col("_doc"), "left")
     changed = joined.select(F.col("row").withField("text", text).alias("row"), "_doc")
     changed = changed.where(F.col("_doc").isNull() | (F.length(F.trim("row.text")) > 0)).select("row.*")
