@@ -28,6 +28,8 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 # Distinct fingerprints looked at to plan the search.
 PLAN_SAMPLE = 3000
+# The search is planned for at least this many, so small inputs run as large ones do.
+PLANNED_FINGERPRINTS = 10_000_000
 
 
 def fingerprint(text: str | None, size: int = SHINGLE_WORDS) -> int:
@@ -156,7 +158,7 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     picked = prints.where(F.abs(F.xxhash64("fp") % 1_000_000) <= share * 1_000_000) \
                    .select("fp").limit(PLAN_SAMPLE).collect()
     sample = np.array([row["fp"] for row in picked] or [0, 1], np.int64).view(np.uint64)
-    plan = plan_search(sample, n, distance)
+    plan = plan_search(sample, max(n, PLANNED_FINGERPRINTS), distance)
 
     def keys(part: int, mask: int, flips: list[int]) -> F.Column:
         return F.transform(F.array(*[F.lit(_signed(f)) for f in flips]), lambda f: F.struct(
