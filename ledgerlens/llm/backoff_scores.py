@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import LOWER_TABLE, WORD_BREAK_PATTERN, checkpointed, read_table
+from ledgerlens.llm.common import LOWER_TABLE, WORD_BREAK_PATTERN, checkpointed, read_table, saved
 
 # Words with a code of their own. Codes take 16 bits.
 VOCABULARY = 60_000
@@ -31,26 +31,38 @@ _UPPER, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def count_words(docs: DataFrame, size: int = VOCABULARY) -> DataFrame:
-    """(code, word, n): counts of the ``size`` most frequent words, and of all others together.
+    """(code, word, n): counts of the most frequent words, and of all others together.
 
-    The last two rows have no word: ``RARE`` for other words and ``START``,
-    which stands before each text and is counted once per text with words.
+    At most ``size`` words get a code, each at least twice in the corpus; words
+    of equal frequency go in or stay out together. The last two rows have no
+    word: ``RARE`` for other words and ``START``, which stands before each text
+    and is counted once per text with words.
     """
     words = F.array_remove(F.split(F.translate("text", _UPPER, _SMALL), WORD_BREAK_PATTERN), "")
-    texts = docs.select(words.alias("words")).where(F.size("words") > 0)
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).toPandas()
-    total = texts.agg(F.count(F.lit(1)).alias("texts"), F.sum(F.size("words")).alias("words")).first()
-    rows = [(code, word, int(n)) for code, (word, n) in enumerate(zip(top["word"], top["n"], strict=True))]
-    rows += [(RARE, None, int((total["words"] or 0) - top["n"].sum())), (START, None, total["texts"])]
+    counts = saved(docs.select(F.explode(words).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("n")).select(F.when(F.col("n") > 1, F.col("word")).alias("word"), "n"))
+    # frequencies in steps of about one percent, so few rows reach the driver
+    level = F.when(F.col("n") < 1000, F.col("n")).otherwise(F.floor(F.log2("n") * 70) + 303)
+    named = counts.where("word is not null").withColumn("level", level.cast("long"))
+    room, least = size, None
+    for row in named.groupBy("level").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("level")).collect():
+        room -= row["words"]
+        if room < 0:
+            break
+        least = row["level"]
+    top = [] if least is None else sorted(
+        named.where(F.col("level") >= least).select("n", "word").collect(), key=lambda r: (-r["n"], r["word"]))
+    texts = docs.where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]")).count()
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    rows = [(code, row["word"], row["n"]) for code, row in enumerate(top)]
+    rows += [(RARE, None, total - sum(row["n"] for row in top)), (START, None, texts)]
     return docs.sparkSession.createDataFrame(rows, "code int, word string, n long")
 
 
 def word_pairs(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """(doc_id, copy, pair, n): each different word pair of every text and how often it occurs.
+    """(doc_id, pair, n): each different word pair of every text and how often it occurs.
 
     A pair is the code of the first word times 65536 plus that of the second.
-    ``copy`` is a hash of the text that keeps rows apart that share a doc_id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -74,15 +86,14 @@ def word_pairs(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
             if rows:
                 yield _pair_batch(batch, found, counts, rows)
 
-    return docs.select("doc_id", F.hash("text").alias("copy"), "text").mapInArrow(
-        run, "doc_id long, copy int, pair long, n int")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, pair long, n int")
 
 
 def _pair_batch(batch: pa.RecordBatch, found: list, counts: list, rows: list) -> pa.RecordBatch:
     at = pa.array(np.repeat(rows, [len(p) for p in found]))
     return pa.RecordBatch.from_arrays(
-        [batch["doc_id"].take(at), batch["copy"].take(at), pa.array(np.concatenate(found)),
-         pa.array(np.concatenate(counts).astype(np.int32))], names=["doc_id", "copy", "pair", "n"])
+        [batch["doc_id"].take(at), pa.array(np.concatenate(found)),
+         pa.array(np.concatenate(counts).astype(np.int32))], names=["doc_id", "pair", "n"])
 
 
 def score_documents(docs: DataFrame, backoff: float = BACKOFF,
@@ -91,7 +102,8 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF,
 
     ``log10_score`` sums the logarithms over all words. Texts without words,
     null ones included, have 0 words, score 0 and a null mean. Repeated rows
-    each get a row and each count as a document; an empty table gives none.
+    each get a row and each count as a document; rows that share a doc_id get
+    their average. An empty table gives no rows.
     """
     counts = checkpointed(count_words(docs))
     known = {row["word"].encode(): row["code"] for row in counts.where("word is not null").collect()}
@@ -109,13 +121,10 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF,
     # the first word of a text has no context to back off from
     factor = F.when(F.shiftright("pair", 16) == START, 1.0).otherwise(backoff)
     alone = F.log10(factor * F.col("n_second") / F.lit(float(total)))
-    sums = scored.groupBy("doc_id", "copy").agg(
+    sums = scored.groupBy(F.col("doc_id").alias("_doc")).agg(
         F.sum("n").alias("n"), F.sum(F.col("n") * F.coalesce("direct", alone)).alias("score"))
-    # rows that are copies of each other were summed together
-    copies = docs.select("doc_id", F.hash("text").alias("copy")).groupBy("doc_id", "copy").agg(
-        F.count(F.lit(1)).alias("copies"))
-    whole = copies.join(sums.withColumnsRenamed({"doc_id": "_doc", "copy": "_copy"}),
-                        F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("copy") == F.col("_copy")), "left")
+    copies = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
+    whole = copies.join(sums, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
     n, score = (F.coalesce(F.col(c) / F.col("copies"), F.lit(0.0)) for c in ("n", "score"))
     return whole.select("doc_id", n.cast("long").alias("n_words"), score.alias("log10_score"),
                         (F.col("score") / F.col("n")).alias("mean_log10_score"),
