@@ -136,7 +136,7 @@ def plan_search(sample: np.ndarray, n: int, distance: int) -> list[tuple[int, li
             flips = [sum(1 << b for b in bits) for k in range(limit + 1)
                      for bits in combinations(group, k)]
             plan.append((sum(1 << b for b in group), flips))
-    return plan
+    return sorted(plan, key=lambda part: -len(part[1]))
 
 
 def _signed(x: int) -> int:
