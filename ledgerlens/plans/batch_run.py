@@ -10,7 +10,6 @@ is written last.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +19,11 @@ from ledgerlens.plans import allocation, cross_sell, customers, products, scorec
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.schemas import TABLES
 from ledgerlens.sources.tables import SalesTables
-from ledgerlens.sources.writers import is_complete
+from ledgerlens.sources.writers import input_version, is_complete
 
 REPORTS = {
-    "territory_quartile_ranking": lambda t: territory.quartile_ranking(t.territory),
+    "territory_quartile_ranking": lambda t: territory.quartile_ranking(
+        SalesTables(t.spark, t.root, drop_invalid_rows=True).territory),
     "product_growth_matrix": products.growth_matrix,
     "customer_segment_summary": customers.segment_summary,
     "cross_sell_priority": cross_sell.priority_report,
@@ -67,8 +67,9 @@ def report_table(spark: SparkSession, target: str, report: str) -> DataFrame:
 
 def sales_analytics_batch_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the six reports for a data drop under the session's checkpoint
-    folder; a rerun for the same drop resumes where the last run stopped."""
-    drop = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    folder; a rerun for the same files resumes where the last run stopped,
+    and changed files start a new run."""
+    drop = input_version(spark, root, TABLES)
     return run_reports(spark, root, f"{checkpoint_dir(spark).rstrip('/')}/sales-analytics/{drop}")
 
 

@@ -21,6 +21,7 @@ from ledgerlens.functions.formatting import money_text
 from ledgerlens.operators.ranking import small_percentile
 from ledgerlens.plans import facts
 from ledgerlens.plans.oracle_sql import CURRENT_ORDERS, DISTINCT_LINES, PRODUCT_HIERARCHY, div_half_up, money
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.tables import SalesTables
 
 MIN_MARGIN = 100
@@ -84,8 +85,8 @@ def gaps(t: SalesTables, min_margin: float = MIN_MARGIN,
     """Per territory and qualifying category, customers of the territory who
     never bought the category in any territory, and the potential revenue."""
     # one row per qualifying category, materialised once for both uses below
-    qualifying = category_margins(t, min_margin).select(
-        "product_category_id", "category_name", "avg_margin").checkpoint(eager=True)
+    qualifying = checkpointed(category_margins(t, min_margin).select(
+        "product_category_id", "category_name", "avg_margin"))
     qual_array = qualifying.select(F.collect_list(F.struct(*qualifying.columns))).scalar()
     pairs = (facts.orders(t, ["customer_id", "territory_id"])
              .select("customer_id", "territory_id").distinct()

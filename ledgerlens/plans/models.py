@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import month_boundaries, months_since
 from ledgerlens.plans import facts
 from ledgerlens.plans.oracle_sql import CURRENT_ORDERS
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.tables import SalesTables
 
 AS_OF = dt.date(2024, 10, 1)
@@ -107,7 +108,7 @@ def kmeans_clusters(features: DataFrame, k: int = 5, seed: int = 7,
     features, and only the k centroids come back to the driver. An empty
     cluster is re-seeded with the point farthest from its centroid.
     """
-    feats = features.checkpoint(eager=True)
+    feats = checkpointed(features)
     vec = VectorAssembler(inputCols=list(RFM_FEATURES), outputCol="_v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50, tol=1e-9).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
@@ -119,6 +120,8 @@ def kmeans_clusters(features: DataFrame, k: int = 5, seed: int = 7,
         centers = reseeded
         if changed == 0 and all(c is not None for c in found):
             break
+    else:
+        raise RuntimeError(f"clusters still change after {max_rounds} rounds")
     return feats.withColumn("cluster", _nearest(centers))
 
 

@@ -20,6 +20,7 @@ from ledgerlens.operators.ranking import (distributed_percent_rank, exact_percen
 from ledgerlens.plans import facts
 from ledgerlens.plans.oracle_sql import (CURRENT_ORDERS, DISTINCT_LINES, PRODUCT_HIERARCHY,
                                          div_half_up, money, percent)
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.tables import SalesTables
 
 STAR = "Star (High Revenue, High Growth)"
@@ -96,7 +97,7 @@ def classify(avgs: DataFrame, key: str) -> DataFrame:
     the thresholds and the labels read the same values and the line
     aggregation behind them runs once.
     """
-    avgs = avgs.checkpoint(eager=True)
+    avgs = checkpointed(avgs)
     thr = thresholds(avgs, key)
     high_rev = F.col("avg_revenue") >= thr["q3_revenue"]
     high_growth = F.col("avg_growth") >= thr["q3_growth"]
@@ -139,7 +140,7 @@ def product_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_growth_thresholds(spark: SparkSession, root: str) -> DataFrame:
-    avgs = averages(yoy_growth(annual_revenue(_tables(spark, root)))).checkpoint(eager=True)
+    avgs = checkpointed(averages(yoy_growth(annual_revenue(_tables(spark, root)))))
     thr = thresholds(avgs, "product_id")
     return avgs.select("product_id", "avg_revenue", "avg_growth",
                        *[thr[n].alias(n) for n in ("q1_revenue", "q3_revenue",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: adaptive execution for runtime re-planning and
 # skew splitting, UTC session time so timestamps without zone read as stored,
@@ -56,3 +56,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return sc._jsc.sc().getCheckpointDir().get()
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a shared location")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with an eager checkpoint, its shared folder made sure of first."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.schemas import REQUIRED, SCHEMAS
 
 
@@ -74,7 +75,7 @@ class SalesTables:
         """A table built from these tables once, checkpointed, and shared by
         every step of a job that asks for it by ``name``."""
         if name not in self._derived:
-            self._derived[name] = build(self).checkpoint(eager=True)
+            self._derived[name] = checkpointed(build(self))
         return self._derived[name]
 
     def table(self, name: str) -> DataFrame:

@@ -7,7 +7,9 @@ finished table from one cut off by a failure.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,3 +34,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the session's checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def input_version(spark: SparkSession, root: str, tables: Iterable[str]) -> str:
+    """A short name for the present contents of ``tables`` under ``root``.
+
+    It changes when a file is added, removed or rewritten, as path, length and
+    modification time tell, so results kept under it never outlive their input.
+    """
+    jvm, seen = spark.sparkContext._jvm, []
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{table}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            file = files.next()
+            seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:16]

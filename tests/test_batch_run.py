@@ -2,6 +2,7 @@
 resumes with the rest, and no report is written twice."""
 
 import os
+import shutil
 
 from conftest import data_dir
 from ledgerlens.plans import batch_run
@@ -25,3 +26,17 @@ def test_resume_writes_each_report_once(spark, tmp_path, monkeypatch):
         assert len([a for a in attempts if a.startswith("attempt=")]) == 1, name
         written = batch_run.report_table(spark, target, name).count()
         assert written == full[name]
+
+
+def test_changed_input_starts_a_new_run(spark, tmp_path):
+    root = str(tmp_path / "drop")
+    shutil.copytree(data_dir("sf0.001"), root)
+    before = {r.report: r.row_count for r in batch_run.sales_analytics_batch_run(spark, root).collect()}
+    path = f"{root}/territory.parquet"
+    rows = spark.read.parquet(path).limit(7).toPandas()
+    kept = spark.createDataFrame(rows, spark.read.parquet(path).schema)
+    kept.coalesce(1).write.parquet(f"{root}/fewer")
+    os.replace(next(str(p) for p in (tmp_path / "drop" / "fewer").glob("part-*.parquet")), path)
+    after = {r.report: r.row_count for r in batch_run.sales_analytics_batch_run(spark, root).collect()}
+    assert before["territory_quartile_ranking"] == 40
+    assert after["territory_quartile_ranking"] == 7
