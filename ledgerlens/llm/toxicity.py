@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import SliceHash, lower_ascii, row_blocks, term_spans, text_buffer
 
 # Labelled documents to learn from, picked by a hash of their id.
-SAMPLE_DOCUMENTS = 12_000
-MAX_TERMS = 800
+SAMPLE_DOCUMENTS = 6000
+MAX_TERMS = 700
 FOLDS = 3
 THRESHOLD = 0.5
 # Terms are told apart by this many bits of their hash.
-TERM_BITS = 22
+TERM_BITS = 20
 # Words of one stem also share a feature: their first bytes.
 STEM_BYTES = 6
 
@@ -55,7 +55,7 @@ def terms_of(docs: DataFrame) -> DataFrame:
 def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 200, decay: float = 3e-4) -> np.ndarray:
     """Weights of a logistic regression; the last one is the constant."""
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    rate = 4.0 / max(float((x ** 2).sum(axis=1).mean()), 1.0)
+    rate = 4.0 / max(float(np.einsum("ij,ij->", x, x)) / len(x), 1.0)
     weights = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
         slope = x.T @ (_chance(x @ ahead) - y) / len(x) + decay * ahead
