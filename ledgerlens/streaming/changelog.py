@@ -11,6 +11,7 @@ batch. Nothing is ever deleted, so nothing half-written can be observed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,18 +24,26 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def new_attempt(target: str, batch_id: int) -> str:
+    """An unused folder for one attempt at a micro-batch."""
+    return f"{target}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
 class ChangelogSink:
-    """``foreachBatch`` target that appends each micro-batch as its own attempt."""
+    """``foreachBatch`` target that appends each micro-batch, reduced by
+    ``reduce`` if given, as its own attempt."""
 
-    def __init__(self, target: str):
+    def __init__(self, target: str, reduce: Callable[[DataFrame], DataFrame] | None = None):
         self.target = target.rstrip("/")
+        self.reduce = reduce
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        df.write.parquet(f"{self.target}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        rows = self.reduce(df) if self.reduce else df
+        rows.write.parquet(new_attempt(self.target, batch_id))
 
 
-def finished_attempts(spark: SparkSession, target: str) -> list[str]:
-    """One finished attempt folder per batch, in batch order."""
+def finished_attempts(spark: SparkSession, target: str, before: int | None = None) -> list[str]:
+    """One finished attempt folder per batch, of batches below ``before`` if given."""
     jvm, fs, root = _fs(spark, target)
     if not fs.exists(root):
         return []
@@ -43,6 +52,8 @@ def finished_attempts(spark: SparkSession, target: str) -> list[str]:
         name = batch.getPath().getName()
         if not (batch.isDirectory() and name.startswith("batch_id=")):
             continue
+        if before is not None and int(name.removeprefix("batch_id=")) >= before:
+            continue
         attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
                           if a.isDirectory() and a.getPath().getName().startswith("attempt="))
         done = [a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a + "/_SUCCESS"))]
@@ -51,9 +62,10 @@ def finished_attempts(spark: SparkSession, target: str) -> list[str]:
     return chosen
 
 
-def read_changelog(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """All finished micro-batch outputs, with their ``batch_id``."""
-    paths = finished_attempts(spark, target)
+def read_changelog(spark: SparkSession, target: str, schema: T.StructType,
+                   before: int | None = None) -> DataFrame:
+    """All finished micro-batch outputs (below ``before`` if given), with their ``batch_id``."""
+    paths = finished_attempts(spark, target, before)
     if not paths:
         return spark.createDataFrame(
             [], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))

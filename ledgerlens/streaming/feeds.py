@@ -2,66 +2,46 @@
 
 Feeds are read as file streams, so new files dropped into a folder are picked
 up in arrival order. There is no watermark: a row is accepted however late it
-arrives, and the state store keeps what each job needs per key.
-
-* Current orders: a streaming aggregate per order keeps the row with the
-  highest revision (and the earliest arrival); each micro-batch writes the
-  orders it changed.
-* Per-order change events: a stateful step per order turns the feed into
-  signed events, -1 for the version an order leaves and +1 for the version
-  it takes, so aggregates downstream can follow revisions that change or
-  move an order's contribution.
-* Running tables: streaming aggregates over those events, in update mode.
+arrives.
+
+* Current orders: each micro-batch writes its best row per order, and readers
+  take the highest revision of what was written. This needs no state.
+* Running tables over current orders: each micro-batch adds what it changed
+  (``ledgerlens.streaming.order_changes``), so a revision that changes or
+  moves an order takes back what the order added before.
 * Line totals: lines are deduplicated on their id across micro-batches,
   then summed per product, in update mode.
 
-Every job writes through ``ChangelogSink`` and resumes from its checkpoint;
-readers take, per key, the row of the latest micro-batch.
+Every job writes a new folder per micro-batch and resumes from its checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerlens.functions.columns import calendar_days, month_start
+from ledgerlens.operators.current import current_orders
 from ledgerlens.plans.oracle_sql import CURRENT_ORDERS
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.writers import fresh_folder
-from ledgerlens.streaming import order_state
 from ledgerlens.streaming.changelog import ChangelogSink, latest_per_key, read_changelog
+from ledgerlens.streaming.order_changes import CHANGES, RunningTableSink, signed_versions
 
 HEADER = "sales_order_header"
 DETAIL = "sales_order_detail"
 LATE_AFTER_DAYS = 30
 
-EVENT_SCHEMA = T.StructType([
-    T.StructField("sign", T.IntegerType()),
-    T.StructField("sales_order_id", T.LongType()),
-    T.StructField("territory_id", T.LongType()),
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("order_date", T.TimestampNTZType()),
-    T.StructField("total_due", T.DecimalType(19, 4)),
-    T.StructField("first_arrival", T.TimestampNTZType()),
-])
-_STATE_SCHEMA = T.StructType([
-    T.StructField("revision_number", T.IntegerType()),
-    T.StructField("territory_id", T.LongType()),
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("order_date", T.TimestampNTZType()),
-    T.StructField("total_due", T.DecimalType(19, 4)),
-    T.StructField("first_arrival", T.TimestampNTZType()),
-])
-_EVENT_INPUT = ["sales_order_id", "revision_number", "territory_id", "customer_id",
-                "order_date", "total_due", "modified_date"]
+# Files per micro-batch: a backfill runs as a few large jobs, and a stop repeats at most one.
+MAX_FILES = 1000
 
 
 def feed_stream(spark: SparkSession, source: str, table: str,
-                max_files_per_trigger: int | None = 1) -> DataFrame:
+                max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     """A file stream of one table with its declared schema.
 
     ``source`` is a folder of parquet files or a glob of them.
@@ -87,15 +67,19 @@ class StreamJob:
     def output(self) -> str:
         return f"{self.target}/output"
 
+    @property
+    def changes(self) -> str:
+        return f"{self.target}/changes"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.target}/checkpoint"
 
-    def run(self, result: DataFrame, available_now: bool = True):
-        """Start ``result`` in update mode; with ``available_now`` process what
+    def run(self, result: DataFrame, available_now: bool = True, sink: Callable | None = None):
+        """Start ``result`` in update mode into ``sink``; with ``available_now`` process what
         is there and stop. Restarting with the same target resumes."""
         writer = (result.writeStream.outputMode("update")
-                  .foreachBatch(ChangelogSink(self.output))
+                  .foreachBatch(sink or ChangelogSink(self.output))
                   .option("checkpointLocation", self.checkpoint))
         if available_now:
             writer = writer.trigger(availableNow=True)
@@ -105,21 +89,6 @@ class StreamJob:
         return query
 
 
-def current_order_state(header: DataFrame) -> DataFrame:
-    """Per order: the row with the highest revision and the earliest arrival."""
-    cols = [c for c in SCHEMAS[HEADER].fieldNames()]
-    return header.groupBy("sales_order_id").agg(
-        F.max_by(F.struct(*cols), "revision_number").alias("row"),
-        F.min("modified_date").alias("first_arrival"))
-
-
-def order_change_events(header: DataFrame) -> DataFrame:
-    """The header feed as signed per-order change events (see module notes)."""
-    return (header.select(*_EVENT_INPUT).groupBy("sales_order_id")
-            .applyInPandasWithState(order_state.order_events, EVENT_SCHEMA, _STATE_SCHEMA,
-                                    "append", GroupStateTimeout.NoTimeout))
-
-
 def territory_monthly_running(events: DataFrame) -> DataFrame:
     return events.groupBy("territory_id", month_start("order_date").alias("order_month")).agg(
         F.sum("sign").cast("long").alias("orders"),
@@ -149,33 +118,28 @@ def product_line_running(lines: DataFrame) -> DataFrame:
 # Readers: the final tables from what the jobs have written.
 
 def read_current_orders(spark: SparkSession, job: StreamJob) -> DataFrame:
-    schema = T.StructType([T.StructField("sales_order_id", T.LongType()),
-                           T.StructField("row", T.StructType(SCHEMAS[HEADER].fields)),
-                           T.StructField("first_arrival", T.TimestampNTZType())])
-    latest = latest_per_key(read_changelog(spark, job.output, schema), ["sales_order_id"])
-    return latest.select("row.*")
+    return current_orders(read_changelog(spark, job.output, SCHEMAS[HEADER]).drop("batch_id"))
 
 
-def read_territory_monthly(spark: SparkSession, job: StreamJob, schema: T.StructType) -> DataFrame:
-    latest = latest_per_key(read_changelog(spark, job.output, schema),
-                            ["territory_id", "order_month"])
-    return latest.where(F.col("orders") > 0)
+def read_running(spark: SparkSession, job: StreamJob, running: Callable[[DataFrame], DataFrame],
+                 keys: list[str]) -> DataFrame:
+    """A running table's totals per key: the sums of what all micro-batches added."""
+    schema = running(signed_versions(spark.createDataFrame([], CHANGES))).schema
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in keys]
+    return (read_changelog(spark, job.output, schema).groupBy(*keys).agg(*sums)
+            .where(F.col("orders") > 0))
 
 
-def read_customer_activity(spark: SparkSession, job: StreamJob, schema: T.StructType) -> DataFrame:
-    latest = latest_per_key(read_changelog(spark, job.output, schema),
-                            ["customer_id", "order_date"]).where(F.col("orders") > 0)
-    return latest.groupBy("customer_id").agg(
+def customer_totals(days: DataFrame) -> DataFrame:
+    return days.groupBy("customer_id").agg(
         F.sum("orders").cast("long").alias("order_count"),
         F.sum("revenue").cast("decimal(38,4)").alias("total_revenue"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"))
 
 
-def read_late_arrivals(spark: SparkSession, job: StreamJob, schema: T.StructType) -> DataFrame:
-    latest = latest_per_key(read_changelog(spark, job.output, schema),
-                            ["order_month", "delay_days", "late"]).where(F.col("orders") > 0)
-    return latest.groupBy("order_month").agg(
+def late_totals(delays: DataFrame) -> DataFrame:
+    return delays.groupBy("order_month").agg(
         F.sum("orders").cast("long").alias("orders"),
         F.sum(F.when(F.col("late"), F.col("orders")).otherwise(0)).cast("long").alias("late_orders"),
         F.max("delay_days").cast("int").alias("max_delay_days"))
@@ -193,33 +157,38 @@ def _run(spark: SparkSession, source: str, table: str, build, target: str | None
     return job, result.schema
 
 
-def current_orders_stream(spark, source, target=None, max_files_per_trigger=1) -> DataFrame:
-    job, _ = _run(spark, source, HEADER, current_order_state, target, max_files_per_trigger)
+def current_orders_stream(spark, source, target=None, max_files_per_trigger=MAX_FILES) -> DataFrame:
+    job = StreamJob(target or fresh_folder(spark, f"stream-{HEADER}"))
+    job.run(feed_stream(spark, source, HEADER, max_files_per_trigger),
+            sink=ChangelogSink(job.output, current_orders))
     return read_current_orders(spark, job)
 
 
-def territory_monthly_stream(spark, source, target=None, max_files_per_trigger=1) -> DataFrame:
-    job, schema = _run(spark, source, HEADER,
-                       lambda s: territory_monthly_running(order_change_events(s)),
-                       target, max_files_per_trigger)
-    return read_territory_monthly(spark, job, schema)
+def _running_table(spark: SparkSession, source: str, target: str | None,
+                   max_files_per_trigger: int | None,
+                   running: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
+    job = StreamJob(target or fresh_folder(spark, f"stream-{HEADER}"))
+    job.run(feed_stream(spark, source, HEADER, max_files_per_trigger),
+            sink=RunningTableSink(job.changes, job.output, running))
+    return read_running(spark, job, running, keys)
+
+
+def territory_monthly_stream(spark, source, target=None, max_files_per_trigger=MAX_FILES) -> DataFrame:
+    return _running_table(spark, source, target, max_files_per_trigger,
+                          territory_monthly_running, ["territory_id", "order_month"])
 
 
-def customer_activity_stream(spark, source, target=None, max_files_per_trigger=1) -> DataFrame:
-    job, schema = _run(spark, source, HEADER,
-                       lambda s: customer_day_running(order_change_events(s)),
-                       target, max_files_per_trigger)
-    return read_customer_activity(spark, job, schema)
+def customer_activity_stream(spark, source, target=None, max_files_per_trigger=MAX_FILES) -> DataFrame:
+    return customer_totals(_running_table(spark, source, target, max_files_per_trigger,
+                                          customer_day_running, ["customer_id", "order_date"]))
 
 
-def late_arrivals_stream(spark, source, target=None, max_files_per_trigger=1) -> DataFrame:
-    job, schema = _run(spark, source, HEADER,
-                       lambda s: arrival_delay_running(order_change_events(s)),
-                       target, max_files_per_trigger)
-    return read_late_arrivals(spark, job, schema)
+def late_arrivals_stream(spark, source, target=None, max_files_per_trigger=MAX_FILES) -> DataFrame:
+    return late_totals(_running_table(spark, source, target, max_files_per_trigger,
+                                      arrival_delay_running, ["order_month", "delay_days", "late"]))
 
 
-def product_line_totals_stream(spark, source, target=None, max_files_per_trigger=1) -> DataFrame:
+def product_line_totals_stream(spark, source, target=None, max_files_per_trigger=MAX_FILES) -> DataFrame:
     job, schema = _run(spark, source, DETAIL, product_line_running, target, max_files_per_trigger)
     return read_product_line_totals(spark, job, schema)
 
