@@ -22,6 +22,7 @@ from ledgerlens.functions.formatting import money_text, percent_text
 from ledgerlens.plans import facts
 from ledgerlens.plans.oracle_sql import CURRENT_ORDERS, div_half_up, money, percent
 from ledgerlens.sources.tables import SalesTables
+from ledgerlens.sources.writers import written_report
 
 BUDGET = 10_000_000
 
@@ -146,12 +147,13 @@ def territory_allocation_weights(spark: SparkSession, root: str) -> DataFrame:
 
 def budget_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Split the 10,000,000 budget across territories, highest score first."""
-    return allocation_report(_tables(spark, root))
+    return written_report(allocation_report(_tables(spark, root)), "budget-allocation")
 
 
 def budget_allocation_low_cac(spark: SparkSession, root: str) -> DataFrame:
     """The budget split with low acquisition cost rewarded."""
-    return allocation_report(_tables(spark, root), reward_low_cac=True)
+    return written_report(allocation_report(_tables(spark, root), reward_low_cac=True),
+                          "budget-allocation-low-cac")
 
 
 _ECON_SQL = f"""WITH {CURRENT_ORDERS},

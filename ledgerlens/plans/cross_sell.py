@@ -23,6 +23,7 @@ from ledgerlens.plans import facts
 from ledgerlens.plans.oracle_sql import CURRENT_ORDERS, DISTINCT_LINES, PRODUCT_HIERARCHY, div_half_up, money
 from ledgerlens.session import checkpointed
 from ledgerlens.sources.tables import SalesTables
+from ledgerlens.sources.writers import written_report
 
 MIN_MARGIN = 100
 MULTIPLIER = Decimal("2.5")
@@ -134,8 +135,9 @@ def territory_totals(gap_df: DataFrame) -> DataFrame:
     return per.select("*", q3.alias("q3_targets"))
 
 
-def priority_report(t: SalesTables) -> DataFrame:
-    tot = territory_totals(gaps(t))
+def priority_report(t: SalesTables, min_margin: float = MIN_MARGIN,
+                    multiplier: Decimal = MULTIPLIER) -> DataFrame:
+    tot = territory_totals(gaps(t, min_margin, multiplier))
     n, q3 = F.col("total_targets"), F.col("q3_targets")
     label = first_match([(n >= q3, HIGH), (n >= q3 * 0.5, MEDIUM)], LOW)
     return (tot.orderBy(n.desc(), "territory")
@@ -167,7 +169,7 @@ def cross_sell_territory_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_sell_priority(spark: SparkSession, root: str) -> DataFrame:
     """Territories ranked by customers who never bought a high-margin category."""
-    return priority_report(_tables(spark, root))
+    return written_report(priority_report(_tables(spark, root)), "cross-sell-priority")
 
 
 def _bought_categories(t: SalesTables) -> DataFrame:

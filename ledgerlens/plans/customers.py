@@ -23,15 +23,17 @@ from ledgerlens.plans import facts
 from ledgerlens.plans.oracle_sql import CURRENT_ORDERS, div_half_up
 from ledgerlens.plans.products import abc_classes
 from ledgerlens.sources.tables import SalesTables
+from ledgerlens.sources.writers import written_report
 
 AS_OF = dt.date(2024, 10, 1)
 AT_RISK = "At Risk (Win Back)"
+CHURN_MONTHS = 12
+# by revenue tertile and frequency tertile; after them come units at risk
 SEGMENT_RULES = [
-    ("Champions (Retain & Reward)", lambda r, f, m: (r == 3) & (f >= 2)),
-    ("Big Spenders (Increase Frequency)", lambda r, f, m: (r == 3) & (f == 1)),
-    ("Loyal Customers (Upsell)", lambda r, f, m: (r == 2) & (f == 3)),
-    ("Promising (Develop)", lambda r, f, m: (r == 1) & (f == 3)),
-    (AT_RISK, lambda r, f, m: m > 12),
+    ("Champions (Retain & Reward)", lambda r, f: (r == 3) & (f >= 2)),
+    ("Big Spenders (Increase Frequency)", lambda r, f: (r == 3) & (f == 1)),
+    ("Loyal Customers (Upsell)", lambda r, f: (r == 2) & (f == 3)),
+    ("Promising (Develop)", lambda r, f: (r == 1) & (f == 3)),
 ]
 DEFAULT_SEGMENT = "Requires Attention"
 
@@ -69,16 +71,22 @@ def tertiles(metrics: DataFrame, as_of: dt.date = AS_OF, with_aov: bool = True)
                       months_since("last_order_date", as_of).alias("months_since_last_order"))
 
 
-def segments(t: SalesTables, as_of: dt.date = AS_OF) -> DataFrame:
-    """Every unit with its tertiles and its segment, first matching rule wins."""
+def segments(t: SalesTables, as_of: dt.date = AS_OF,
+             churn_months: int = CHURN_MONTHS) -> DataFrame:
+    """Every unit with its tertiles and its segment, first matching rule wins.
+
+    A unit is at risk when its last order is more than ``churn_months`` ago.
+    """
     tiles = tertiles(value_metrics(t), as_of, with_aov=False)
     r, f, m = F.col("revenue_tertile"), F.col("frequency_tertile"), F.col("months_since_last_order")
-    seg = first_match([(rule(r, f, m), label) for label, rule in SEGMENT_RULES], DEFAULT_SEGMENT)
+    seg = first_match([*((rule(r, f), label) for label, rule in SEGMENT_RULES),
+                       (m > churn_months, AT_RISK)], DEFAULT_SEGMENT)
     return tiles.withColumn("customer_segment", seg)
 
 
-def segment_summary(t: SalesTables, as_of: dt.date = AS_OF) -> DataFrame:
-    seg = segments(t, as_of)
+def segment_summary(t: SalesTables, as_of: dt.date = AS_OF,
+                    churn_months: int = CHURN_MONTHS) -> DataFrame:
+    seg = segments(t, as_of, churn_months)
     return (seg.groupBy("territory", "customer_type", "customer_segment")
             .agg(F.count("*").alias("customer_count"),
                  F.avg("revenue_tertile").alias("avg_revenue_score"),
@@ -115,7 +123,7 @@ def customer_tertiles(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Units per territory, customer type and segment, largest first."""
-    return segment_summary(_tables(spark, root))
+    return written_report(segment_summary(_tables(spark, root)), "customer-segment-summary")
 
 
 def at_risk_revenue_by_territory(spark: SparkSession, root: str) -> DataFrame:

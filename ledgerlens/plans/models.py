@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -201,18 +201,26 @@ def churn_labels(t: SalesTables, as_of: dt.date, months: int = 12) -> DataFrame:
             .drop("_active"))
 
 
-def fit_churn_model(t: SalesTables, as_of: dt.date = AS_OF, horizon: int = 12,
-                    seed: int = 11):
-    """Train on history up to ``as_of`` minus the horizon; return the model and
-    its area under the ROC curve on a held-out fifth of the customers."""
-    train_at = dt.date(as_of.year - horizon // 12, as_of.month, 1)
-    labelled = churn_labels(t, train_at, horizon)
-    vec = VectorAssembler(inputCols=CHURN_INPUTS, outputCol="features").transform(labelled)
-    train, test = vec.randomSplit([0.8, 0.2], seed=seed)
-    model = LogisticRegression(maxIter=100, regParam=0.01).fit(train)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(
-        model.transform(test))
-    return model, auc
+def _churn_classifier() -> LogisticRegression:
+    return LogisticRegression(maxIter=100, regParam=0.01)
+
+
+def _churn_examples(t: SalesTables, as_of: dt.date) -> DataFrame:
+    """Labelled feature vectors as of a year before ``as_of``."""
+    labelled = churn_labels(t, dt.date(as_of.year - 1, as_of.month, 1), 12)
+    return VectorAssembler(inputCols=CHURN_INPUTS, outputCol="features").transform(labelled)
+
+
+def fit_churn_model(t: SalesTables, as_of: dt.date = AS_OF) -> LogisticRegressionModel:
+    """The churn model, trained on every labelled customer."""
+    return _churn_classifier().fit(_churn_examples(t, as_of))
+
+
+def validate_churn_model(t: SalesTables, as_of: dt.date = AS_OF, seed: int = 11) -> float:
+    """Area under the ROC curve on a fifth of the customers, by a model trained on the rest."""
+    train, test = _churn_examples(t, as_of).randomSplit([0.8, 0.2], seed=seed)
+    return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(
+        _churn_classifier().fit(train).transform(test))
 
 
 def customer_churn_model(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -223,7 +231,7 @@ def customer_churn_model(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     customers' history as of ``as_of``.
     """
     t = _tables(spark, root)
-    model, _ = fit_churn_model(t, as_of)
+    model = fit_churn_model(t, as_of)
     now = VectorAssembler(inputCols=CHURN_INPUTS, outputCol="features").transform(
         churn_features(t, as_of))
     scored = model.transform(now)
@@ -244,13 +252,14 @@ def demand_forecast(units: DataFrame, as_of: dt.date = AS_OF, horizon: int = 3)
     Each month's forecast blends the same month a year earlier (seasonality)
     with the average month of the last year (level), scaled by the growth of
     the last twelve months over the twelve before; no growth is assumed when
-    there is no earlier year.
+    there is no earlier year. Every product sold before ``as_of`` has a row; one
+    without sales in the last year has a forecast of 0.
     """
     start = F.lit(as_of)
     age = month_boundaries("month", start)  # 1 = the month before as_of
-    per = units.where((age >= 1) & (age <= 24)).groupBy("product_id").agg(
+    per = units.where(age >= 1).groupBy("product_id").agg(
         F.sum(F.when(age <= 12, F.col("units")).otherwise(0)).alias("last_12"),
-        F.sum(F.when(age > 12, F.col("units")).otherwise(0)).alias("prev_12"),
+        F.sum(F.when(age.between(13, 24), F.col("units")).otherwise(0)).alias("prev_12"),
         F.sum(F.when(age <= horizon, F.col("units")).otherwise(0)).alias("last_quarter_units"),
         *[F.sum(F.when(age == 12 - h, F.col("units")).otherwise(0)).alias(f"_season_{h}")
           for h in range(horizon)])

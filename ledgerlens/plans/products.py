@@ -22,6 +22,7 @@ from ledgerlens.plans.oracle_sql import (CURRENT_ORDERS, DISTINCT_LINES, PRODUCT
                                          div_half_up, money, percent)
 from ledgerlens.session import checkpointed
 from ledgerlens.sources.tables import SalesTables
+from ledgerlens.sources.writers import written_report
 
 STAR = "Star (High Revenue, High Growth)"
 CASH_COW = "Cash Cow (High Revenue, Low Growth)"
@@ -90,15 +91,15 @@ def thresholds(avgs: DataFrame, key: str, ps=(0.25, 0.75)) -> dict[str, F.Column
     return out
 
 
-def classify(avgs: DataFrame, key: str) -> DataFrame:
-    """Quadrant label from the 75th percentiles of both means.
+def classify(avgs: DataFrame, key: str, cut: float = 0.75) -> DataFrame:
+    """Quadrant label from the ``cut`` percentiles of both means.
 
     The means (one row per product or category) are checkpointed first, so
     the thresholds and the labels read the same values and the line
     aggregation behind them runs once.
     """
     avgs = checkpointed(avgs)
-    thr = thresholds(avgs, key)
+    thr = thresholds(avgs, key, (0.25, cut))
     high_rev = F.col("avg_revenue") >= thr["q3_revenue"]
     high_growth = F.col("avg_growth") >= thr["q3_growth"]
     label = first_match([(high_rev & high_growth, STAR), (high_rev, CASH_COW),
@@ -107,11 +108,12 @@ def classify(avgs: DataFrame, key: str) -> DataFrame:
                        label.alias("classification"))
 
 
-def growth_matrix(t: SalesTables) -> DataFrame:
+def growth_matrix(t: SalesTables, cut: float = 0.75) -> DataFrame:
+    """The report; products at or above the ``cut`` percentile count as high."""
     annual = annual_revenue(t)
     avgs = averages(yoy_growth(annual).withColumn(
         "_names", F.struct("product_name", "product_category")), extra=["_names"])
-    classified = classify(avgs, "product_id")
+    classified = classify(avgs, "product_id", cut)
     return (classified.select("*", "_names.*")
             .orderBy("product_category", F.col("avg_revenue").desc(), "product_id")
             .select("product_id", "product_category", "product_name",
@@ -149,7 +151,7 @@ def product_growth_thresholds(spark: SparkSession, root: str) -> DataFrame:
 
 def product_growth_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Products placed in a revenue x growth quadrant, by category."""
-    return growth_matrix(_tables(spark, root))
+    return written_report(growth_matrix(_tables(spark, root)), "product-growth-matrix")
 
 
 def category_growth_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,9 @@ from ledgerlens.functions.formatting import money_text, percent_text
 from ledgerlens.operators.ranking import percent_rank_score
 from ledgerlens.plans import facts
 from ledgerlens.plans.oracle_sql import CURRENT_ORDERS, DISTINCT_LINES, div_half_up, money, percent
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.tables import SalesTables
+from ledgerlens.sources.writers import written_report
 
 WEIGHTS = {"growth_score": Decimal("0.30"), "profit_score": Decimal("0.25"),
            "customer_score": Decimal("0.20"), "revenue_score": Decimal("0.15"),
@@ -36,8 +38,9 @@ def metrics(t: SalesTables, order_revenue_once: bool = False) -> DataFrame:
 
     Lines are first reduced to one row per (order, product) with a line
     count, so the product check and the per-territory distinct counts work
-    on that smaller table; a product on many lines reaches the product join
-    once per order rather than once per line.
+    on that smaller table. The catalogue's ids are looked up, and the result
+    is checkpointed, so lines and orders are read and joined once for the
+    revenue and the distinct counts.
     """
     orders = (facts.orders(t, ["territory_id", "customer_id", "total_due"])
               .join(F.broadcast(t.territory.select("territory_id")), "territory_id", "left_semi")
@@ -46,7 +49,8 @@ def metrics(t: SalesTables, order_revenue_once: bool = False) -> DataFrame:
                          .groupBy("sales_order_id", "product_id")
                          .agg(F.count("*").alias("line_count"))
                          .join(t.product.select("product_id"), "product_id", "left_semi"))
-    joined = per_order_product.join(orders, "sales_order_id")
+    joined = checkpointed(per_order_product.join(orders, "sales_order_id").select(
+        "territory_id", "sales_order_id", "customer_id", "product_id", "line_count", "total_due"))
     if order_revenue_once:
         per_order = joined.groupBy("territory_id", "sales_order_id").agg(
             F.first("total_due").alias("total_due"))
@@ -76,9 +80,9 @@ def normalized_scores(metrics: DataFrame) -> DataFrame:
     return metrics.select("*", *[percent_rank_score(m).alias(s) for s, m in SCORES.items()])
 
 
-def weighted_score(scores: DataFrame) -> DataFrame:
+def weighted_score(scores: DataFrame, weights: dict[str, Decimal] = WEIGHTS) -> DataFrame:
     """Composite from the rounded scores, rounded again, and the recommendation."""
-    composite = sum((F.col(s) * F.lit(w) for s, w in WEIGHTS.items()), F.lit(Decimal("0")))
+    composite = sum((F.col(s) * F.lit(w) for s, w in weights.items()), F.lit(Decimal("0")))
     g, p, c, r = (F.col(x) for x in ("growth_score", "profit_score",
                                      "customer_score", "revenue_score"))
     rec = first_match([
@@ -91,8 +95,10 @@ def weighted_score(scores: DataFrame) -> DataFrame:
                          rec.alias("strategic_recommendation"))
 
 
-def scorecard_report(t: SalesTables, order_revenue_once: bool = False) -> DataFrame:
-    w = weighted_score(normalized_scores(metrics(t, order_revenue_once)))
+def scorecard_report(t: SalesTables, order_revenue_once: bool = False,
+                     weights: dict[str, Decimal] = WEIGHTS) -> DataFrame:
+    """The report; ``weights`` are the shares of the scores in the composite, summing to 1."""
+    w = weighted_score(normalized_scores(metrics(t, order_revenue_once)), weights)
     return (w.orderBy(F.col("composite_score").desc(), "territory_id")
              .select("region", F.col("composite_score").alias("opportunity_score_0to100"),
                      "strategic_recommendation",
@@ -122,12 +128,13 @@ def territory_weighted_score(spark: SparkSession, root: str) -> DataFrame:
 
 def territory_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Territories scored 0-100 with a recommendation, highest score first."""
-    return scorecard_report(_tables(spark, root))
+    return written_report(scorecard_report(_tables(spark, root)), "territory-scorecard")
 
 
 def territory_scorecard_order_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The scorecard with each order's total_due counted once."""
-    return scorecard_report(_tables(spark, root), order_revenue_once=True)
+    return written_report(scorecard_report(_tables(spark, root), order_revenue_once=True),
+                          "territory-scorecard-order-revenue")
 
 
 def _metrics_sql(once: bool) -> str:

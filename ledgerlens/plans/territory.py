@@ -14,6 +14,7 @@ from ledgerlens.functions.columns import growth, quartile_label, territory_label
 from ledgerlens.functions.formatting import money_text, percent_text
 from ledgerlens.plans.oracle_sql import money, percent
 from ledgerlens.sources.tables import SalesTables
+from ledgerlens.sources.writers import written_report
 
 
 def growth_profit(territory: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def territory_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 def territory_quartile_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Every territory labelled by growth quartile and year-to-date profit quartile."""
-    return quartile_ranking(_territory(spark, root))
+    return written_report(quartile_ranking(_territory(spark, root)), "territory-quartile-ranking")
 
 
 _GROWTH_SQL = """g AS (

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpoint_dir
 
@@ -36,6 +37,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def written_report(report: DataFrame, name: str) -> DataFrame:
+    """Write a sorted report as a table and return its rows in the report's order.
+
+    Tables keep no row order, so the written one numbers its rows as they were
+    sorted in a further column, ``report_row``. The numbers rise but have gaps.
+    """
+    spark = report.sparkSession
+    path = write_table(report.withColumn("report_row", F.monotonically_increasing_id()),
+                       fresh_folder(spark, name))
+    return spark.read.parquet(path).orderBy("report_row").drop("report_row")
+
+
 def input_version(spark: SparkSession, root: str, tables: Iterable[str]) -> str:
     """A short name for the present contents of ``tables`` under ``root``.
 

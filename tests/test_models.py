@@ -48,8 +48,7 @@ def test_trend_matches_least_squares(spark):
 
 
 def test_churn_model_beats_chance(spark):
-    _, auc = models.fit_churn_model(SalesTables(spark, data_dir("sf0.01")))
-    assert auc > 0.6
+    assert models.validate_churn_model(SalesTables(spark, data_dir("sf0.01"))) > 0.6
     scores = models.customer_churn_model(spark, data_dir("sf0.001"))
     r = scores.agg(F.min("churn_probability"), F.max("churn_probability")).first()
     assert 0.0 <= r[0] <= r[1] <= 1.0
@@ -67,3 +66,10 @@ def test_demand_forecast_backtest(spark):
                                           actual)
     assert wape < naive and wape < 0.6
     assert fc.where("forecast_units < 0").count() == 0
+
+
+def test_every_product_with_sales_has_a_forecast(spark):
+    units = spark.createDataFrame([(1, dt.date(2021, 1, 1), 5), (2, dt.date(2024, 9, 1), 12)],
+                                  "product_id long, month date, units long")
+    got = {r.product_id: r.forecast_units for r in models.demand_forecast(units).collect()}
+    assert got[1] == 0 and got[2] > 0 and len(got) == 2

@@ -5,6 +5,8 @@ import pytest
 
 from conftest import data_dir
 from ledgerlens.jobs import JOBS
+from ledgerlens.plans.batch_run import REPORTS
+from ledgerlens.sources.tables import SalesTables
 
 NOT_PLANNED = {"sales_model_load", "sales_analytics_batch_run", "customer_rfm_clusters",
                "customer_churn_model"}
@@ -15,16 +17,24 @@ def plan(df) -> str:
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-@pytest.mark.parametrize("name", BATCH)
-def test_no_python_or_cartesian(spark, name):
-    text = plan(JOBS[name](spark, data_dir("sf0.001")))
+def assert_no_python_or_cartesian(text):
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                  "BroadcastNestedLoopJoin"):
         assert node not in text, node
 
 
+@pytest.mark.parametrize("name", BATCH)
+def test_no_python_or_cartesian(spark, name):
+    assert_no_python_or_cartesian(plan(JOBS[name](spark, data_dir("sf0.001"))))
+
+
+@pytest.mark.parametrize("name", sorted(REPORTS))
+def test_no_python_or_cartesian_before_a_report_is_written(spark, name):
+    assert_no_python_or_cartesian(plan(REPORTS[name](SalesTables(spark, data_dir("sf0.001")))))
+
+
 def test_scans_are_pruned(spark):
-    text = plan(JOBS["budget_allocation"](spark, data_dir("sf0.001")))
+    text = plan(REPORTS["budget_allocation"](SalesTables(spark, data_dir("sf0.001"))))
     territory_scans = [s for s in text.split("Scan parquet") if "territory.parquet" in s]
     assert territory_scans and all("group_name" not in s.split("ReadSchema")[1].split("\n")[0]
                                    for s in territory_scans)
