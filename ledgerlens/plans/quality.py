@@ -14,6 +14,7 @@ from ledgerlens.functions.columns import first_match
 from ledgerlens.operators.current import current_orders, distinct_lines
 from ledgerlens.plans import facts
 from ledgerlens.plans.oracle_sql import CURRENT_ORDERS, DISTINCT_LINES
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.schemas import SCHEMAS, TABLES
 from ledgerlens.sources.tables import SalesTables, read_table
 from ledgerlens.sources.writers import fresh_folder, write_table
@@ -77,7 +78,7 @@ def line_checks(t: SalesTables) -> DataFrame:
 def order_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Lines that break a rule, with the first rule broken. Writes the clean
     lines and the quarantine as two tables and returns the quarantine."""
-    checked = line_checks(_tables(spark, root))
+    checked = checkpointed(line_checks(_tables(spark, root)))
     written = publish(spark, {
         "clean_lines": checked.where(F.col("reason").isNull()).drop("reason"),
         "quarantined_lines": checked.where(F.col("reason").isNotNull()).select(
@@ -111,7 +112,7 @@ def order_header_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Current orders that break a rule, with the first rule broken. Writes
     the clean orders and the quarantine as two tables and returns the
     quarantine."""
-    checked = order_checks(_tables(spark, root))
+    checked = checkpointed(order_checks(_tables(spark, root)))
     written = publish(spark, {
         "clean_orders": checked.where(F.col("reason").isNull()).drop("reason"),
         "quarantined_orders": checked.where(F.col("reason").isNotNull()).select(
@@ -125,8 +126,8 @@ def clean_orders(t: SalesTables) -> DataFrame:
 
 def write_quarantine(t: SalesTables, target: str) -> dict[str, str]:
     """Write clean and quarantined lines and orders as four tables under ``target``."""
-    lines = line_checks(t)
-    orders = order_checks(t)
+    lines = checkpointed(line_checks(t))
+    orders = checkpointed(order_checks(t))
     out = {
         "clean_lines": lines.where(F.col("reason").isNull()).drop("reason"),
         "quarantined_lines": lines.where(F.col("reason").isNotNull())
@@ -152,7 +153,7 @@ RELATIONS = [
 def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Child rows, NULL references and orphans for each foreign key."""
     t = _tables(spark, root)
-    children = {"sales_order_detail": distinct_lines(t.sales_order_detail),
+    children = {"sales_order_detail": facts.lines(t, ["product_id"]),
                 "sales_order_header": current_orders(t.sales_order_header)}
     parts = []
     for child, child_key, ref, parent, parent_key in RELATIONS:

@@ -17,6 +17,7 @@ from ledgerlens.functions.formatting import money_text
 from ledgerlens.plans import facts
 from ledgerlens.plans.oracle_sql import (CURRENT_ORDERS, DISTINCT_LINES, PRODUCT_HIERARCHY,
                                          div_half_up, money)
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.tables import SalesTables
 
 
@@ -203,9 +204,9 @@ def product_pair_affinity(spark: SparkSession, root: str, min_share: float = 0.0
     paired across many tasks.
     """
     t = _tables(spark, root)
-    baskets = (facts.lines(t, ["product_id"])
-               .join(facts.orders(t, []), "sales_order_id", "left_semi")
-               .select("sales_order_id", "product_id").distinct())
+    baskets = checkpointed(facts.lines(t, ["product_id"])
+                           .join(facts.orders(t, []), "sales_order_id", "left_semi")
+                           .select("sales_order_id", "product_id").distinct())
     n = baskets.select("sales_order_id").distinct().agg(F.count("*").alias("n"))
     n_baskets = n.select("n").scalar()
     threshold = F.greatest(F.lit(min_count).cast("double"), F.lit(min_share) * n_baskets)
