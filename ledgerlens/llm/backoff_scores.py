@@ -5,10 +5,11 @@ often its first word does. A pair that no second document has backs off: the
 word's overall share counts instead, times a constant (stupid backoff). A
 document's own text alone never vouches for a pair.
 
-Everything is a join of count tables. The frequent words have short codes, so
-a pair is one number; all rarer words share one code, as is usual for the
-vocabulary of a language model. Pairs are counted over all documents,
-partitioned by hash, joined back to the pairs of each document, and summed.
+Every different word counts for itself, however rare. Words are told apart by
+64-bit hashes, and all counts stay in partitioned tables that are joined by
+hash. Only words above a fixed share of the corpus, whose number that share
+bounds, also get short codes. They make most pairs one small number and change
+no result.
 """
 
 from __future__ import annotations
@@ -17,112 +18,134 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import LOWER_TABLE, WORD_BREAK_PATTERN, checkpointed, read_table, saved
+from ledgerlens.llm.common import IS_WORD, mixed, read_table, row_blocks, saved, term_hashes, text_buffer
 
-# Words with a code of their own. Codes take 16 bits.
-VOCABULARY = 60_000
-RARE, START = 65_534, 65_535
+# Words that make up at least one in so many of the corpus have codes, from 1 on.
+COMMON_SHARE = 1 << 21
+CODE_BITS = 22
+# Stands before each text and is counted once per text with words.
+START = 0
 BACKOFF = 0.4
 MIN_DOCUMENTS = 2
-_UPPER, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def count_words(docs: DataFrame, size: int = VOCABULARY) -> DataFrame:
-    """(code, word, n): counts of the most frequent words, and of all others together.
+def _words(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, word hashes and words before each row, for blocks of rows. Hashes are negative."""
+    data, offsets = text_buffer(batch["text"])
+    for first, last in row_blocks(offsets):
+        hashes, before = term_hashes(data[offsets[first]:offsets[last]],
+                                     offsets[first:last + 1] - offsets[first], IS_WORD)
+        yield first, (hashes | np.uint64(1 << 63)).view(np.int64), before
 
-    At most ``size`` words get a code, each at least twice in the corpus; words
-    of equal frequency go in or stay out together. The last two rows have no
-    word: ``RARE`` for other words and ``START``, which stands before each text
-    and is counted once per text with words.
-    """
-    words = F.array_remove(F.split(F.translate("text", _UPPER, _SMALL), WORD_BREAK_PATTERN), "")
-    counts = saved(docs.select(F.explode(words).alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n")).select(F.when(F.col("n") > 1, F.col("word")).alias("word"), "n"))
-    # frequencies in steps of about one percent, so few rows reach the driver
-    level = F.when(F.col("n") < 1000, F.col("n")).otherwise(F.floor(F.log2("n") * 70) + 303)
-    named = counts.where("word is not null").withColumn("level", level.cast("long"))
-    room, least = size, None
-    for row in named.groupBy("level").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("level")).collect():
-        room -= row["words"]
-        if room < 0:
-            break
-        least = row["level"]
-    top = [] if least is None else sorted(
-        named.where(F.col("level") >= least).select("n", "word").collect(), key=lambda r: (-r["n"], r["word"]))
-    texts = docs.where(F.col("text").rlike(r"[^ \t\n\x0B\f\r]")).count()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = [(code, row["word"], row["n"]) for code, row in enumerate(top)]
-    rows += [(RARE, None, total - sum(row["n"] for row in top)), (START, None, texts)]
-    return docs.sparkSession.createDataFrame(rows, "code int, word string, n long")
-
-
-def word_pairs(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """(doc_id, pair, n): each different word pair of every text and how often it occurs.
-
-    A pair is the code of the first word times 65536 plus that of the second.
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, n): how often each word hash occurs, and ``START``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, hashes, before in _words(batch):
+                words, n = np.unique(hashes, return_counts=True)
+                texts = np.count_nonzero(np.diff(before))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.append(words, START)), pa.array(np.append(n, texts))], names=["word", "n"])
+
+    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def word_pairs(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """(doc_id, first, second, n): each different word pair of every text and how often it occurs.
+
+    ``common`` has the hashes of the words with codes, by code from 1 on. If
+    both words have codes, ``second`` is 0 and ``first`` holds the two codes.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    order = np.argsort(common)
+    shared = docs.sparkSession.sparkContext.broadcast((common[order], order + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = shared.value
+        known, codes = shared.value
         for batch in batches:
-            found, counts, rows, held = [], [], [], 0
-            for row, text in enumerate(batch["text"]):
-                words = text.as_buffer().to_pybytes().translate(LOWER_TABLE).split() if text.is_valid else []
-                if not words:
+            for row, words, before in _words(batch):
+                if len(words) == 0:
                     continue
-                own = np.fromiter((codes.get(word, RARE) for word in words), np.int64, len(words))
-                pairs, n = np.unique(np.concatenate([[START], own[:-1]]) << 16 | own, return_counts=True)
-                found.append(pairs)
-                counts.append(n)
-                rows.append(row)
-                held += len(pairs)
-                if held > 1 << 20:
-                    yield _pair_batch(batch, found, counts, rows)
-                    found, counts, rows, held = [], [], [], 0
-            if rows:
-                yield _pair_batch(batch, found, counts, rows)
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, pair long, n int")
-
-
-def _pair_batch(batch: pa.RecordBatch, found: list, counts: list, rows: list) -> pa.RecordBatch:
-    at = pa.array(np.repeat(rows, [len(p) for p in found]))
-    return pa.RecordBatch.from_arrays(
-        [batch["doc_id"].take(at), pa.array(np.concatenate(found)),
-         pa.array(np.concatenate(counts).astype(np.int32))], names=["doc_id", "pair", "n"])
-
-
-def score_documents(docs: DataFrame, backoff: float = BACKOFF,
-                    min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+                if len(known):
+                    place = np.minimum(np.searchsorted(known, words), len(known) - 1)
+                    words = np.where(known[place] == words, codes[place], words)
+                first = np.concatenate([[START], words[:-1]])
+                sizes = np.diff(before)
+                first[before[:-1][sizes > 0]] = START
+                rows = np.repeat(np.arange(len(sizes)), sizes)
+                keys = mixed(mixed(first.view(np.uint64) * _FACTORS[0] + rows.astype(np.uint64) * _FACTORS[1])
+                             + words.view(np.uint64) * _FACTORS[2])
+                _, at, n = np.unique(keys, return_index=True, return_counts=True)
+                order = np.argsort(at)
+                at, n = at[order], n[order]
+                first, second = first[at], words[at]
+                short = (first >= 0) & (second >= 0)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(pa.array(rows[at] + row)),
+                     pa.array(np.where(short, first << CODE_BITS | second, first)),
+                     pa.array(np.where(short, 0, second)), pa.array(n.astype(np.int32))],
+                    names=["doc_id", "first", "second", "n"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, first long, second long, n int")
+
+
+def score_documents(docs: DataFrame, backoff: float = BACKOFF, min_documents: int = MIN_DOCUMENTS,
+                    common_share: int = COMMON_SHARE) -> DataFrame:
     """(doc_id, n_words, log10_score, mean_log10_score) of every document.
 
     ``log10_score`` sums the logarithms over all words. Texts without words,
     null ones included, have 0 words, score 0 and a null mean. Repeated rows
     each get a row and each count as a document; rows that share a doc_id get
-    their average. An empty table gives no rows.
+    their average. An empty table gives no rows. ``common_share``, at most
+    ``COMMON_SHARE``, decides which words have codes and changes no score.
     """
-    counts = checkpointed(count_words(docs))
-    known = {row["word"].encode(): row["code"] for row in counts.where("word is not null").collect()}
-    total = counts.where(F.col("code") != START).agg(F.sum("n")).first()[0] or 1
-    # the vocabulary's size is fixed
-    first = F.broadcast(counts.select(F.col("code").alias("first"), F.col("n").alias("n_first")))
-    second = F.broadcast(counts.select(F.col("code").alias("second"), F.col("n").alias("n_second")))
-    pairs = word_pairs(docs, known)
-    seen = (pairs.groupBy("pair").agg(F.sum("n").alias("n_pair"), F.count(F.lit(1)).alias("documents"))
-            .where(F.col("documents") >= min_documents)
-            .withColumn("first", F.shiftright("pair", 16).cast("int")).join(first, "first")
-            .select(F.col("pair").alias("_pair"), F.log10(F.col("n_pair") / F.col("n_first")).alias("direct")))
-    scored = (pairs.join(seen, F.col("pair") == F.col("_pair"), "left")
-              .withColumn("second", F.col("pair").bitwiseAND(F.lit(65_535)).cast("int")).join(second, "second"))
-    # the first word of a text has no context to back off from
-    factor = F.when(F.shiftright("pair", 16) == START, 1.0).otherwise(backoff)
-    alone = F.log10(factor * F.col("n_second") / F.lit(float(total)))
-    sums = scored.groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.sum("n").alias("n"), F.sum(F.col("n") * F.coalesce("direct", alone)).alias("score"))
+    spark = docs.sparkSession
+    counts = saved(count_words(docs))
+    total = counts.where(F.col("word") != START).agg(F.sum("n")).first()[0] or 1
+    is_common = F.col("n") * common_share >= total
+    top = counts.where((F.col("word") != START) & is_common).toArrow()
+    by_count = np.argsort(-top["n"].to_numpy(), kind="stable")
+    common = top["word"].to_numpy()[by_count]
+    texts = counts.where(F.col("word") == START).agg(F.sum("n")).first()[0] or 0
+    coded = spark.createDataFrame(pa.table({
+        "word": np.arange(len(common) + 1), "n": np.append(texts, top["n"].to_numpy()[by_count]).astype(np.int64)}))
+    rare = counts.where((F.col("word") != START) & ~is_common)
+
+    def named(table: DataFrame, name: str) -> DataFrame:
+        return table.select(F.col("word").alias(f"_{name}"), F.col("n").alias(f"n_{name}"))
+
+    def alone(first: Column) -> Column:
+        # the first word of a text has no context to back off from
+        return F.log10(F.when(first == START, 1.0).otherwise(backoff) * F.col("n_second") / F.lit(float(total)))
+
+    pairs = word_pairs(docs, common)
+    both = F.col("second") == 0
+    code_1 = F.shiftright("first", CODE_BITS)
+    code_2 = F.col("first").bitwiseAND(F.lit((1 << CODE_BITS) - 1))
+    seen = saved(pairs.groupBy("first", "second").agg(F.sum("n").alias("n_pair"), F.count(F.lit(1)).alias("documents"))
+                 .where(F.col("documents") >= min_documents).drop("documents"))
+    direct = F.log10(F.col("n_pair") / F.col("n_first"))
+    # Rare words are scored alone in any case, below. Here they get what a known pair adds to that.
+    extra = F.when(F.col("second") < 0, direct - alone(F.col("first"))).otherwise(direct)
+    words = coded.union(rare)
+    known = (seen.where(both).join(F.broadcast(named(coded, "first")), code_1 == F.col("_first"))
+             .select("first", "second", direct.alias("value"))
+             .union(seen.where(~both).join(named(words, "first"), F.col("first") == F.col("_first"))
+                    .join(named(words, "second"), F.col("second") == F.col("_second"))
+                    .select("first", "second", extra.alias("value"))))
+    second = F.when(both, code_2).otherwise(F.col("second"))
+    scored = (pairs.join(known, ["first", "second"], "left")
+              .join(F.broadcast(named(coded, "second")), second == F.col("_second"), "left")
+              .select("doc_id", "n", (F.col("n") * F.coalesce(
+                  "value", alone(F.when(both, code_1).otherwise(F.col("first"))), F.lit(0.0))).alias("score")))
+    rest = (pairs.where(F.col("second") < 0).join(named(rare, "second"), F.col("second") == F.col("_second"))
+            .select("doc_id", F.lit(0).alias("n"), (F.col("n") * alone(F.col("first"))).alias("score")))
+    sums = scored.union(rest).groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.sum("n").alias("n"), F.sum("score").alias("score"))
     copies = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
     whole = copies.join(sums, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
     n, score = (F.coalesce(F.col(c) / F.col("copies"), F.lit(0.0)) for c in ("n", "score"))

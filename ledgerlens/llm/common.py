@@ -85,6 +85,9 @@ def row_blocks(offsets: np.ndarray, limit: int = 1 << 20) -> Iterator[tuple[int,
 # Bytes of words that also end at ASCII punctuation: digits, letters and all of UTF-8 beyond ASCII.
 _IS_TERM = np.zeros(256, bool)
 _IS_TERM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+# Bytes of words that end only at white space.
+IS_WORD = np.ones(256, bool)
+IS_WORD[[*b" \t\n\x0b\f\r"]] = False
 # Byte translation that turns A-Z into a-z.
 LOWER_TABLE = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _LOWER = np.frombuffer(LOWER_TABLE, np.uint8)
@@ -127,14 +130,16 @@ class SliceHash:
         return mixed((self._sums[stops] - self._sums[starts]) * self._inverse[starts])
 
 
-def term_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def term_spans(data: np.ndarray, offsets: np.ndarray,
+               kind: np.ndarray = _IS_TERM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and stop byte of every term, and the number of terms before each row.
 
-    Terms are runs of ASCII letters and digits and of any other characters.
+    Terms are runs of the bytes in ``kind``: by default ASCII letters and
+    digits and all characters beyond ASCII.
     The last array has one more entry than there are rows. Terms never cross rows.
     """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_TERM[data]
+    inside[1:-1] = kind[data]
     opens = inside[1:-1] & ~inside[:-2]
     closes = inside[1:-1] & ~inside[2:]
     edges = offsets[1:-1]
@@ -145,7 +150,8 @@ def term_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
 
 
-def term_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def term_hashes(data: np.ndarray, offsets: np.ndarray,
+                kind: np.ndarray = _IS_TERM) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every term, A-Z lower-cased, and the number of terms before each row."""
-    starts, stops, rows = term_spans(data, offsets)
+    starts, stops, rows = term_spans(data, offsets, kind)
     return SliceHash(lower_ascii(data))(starts, stops), rows

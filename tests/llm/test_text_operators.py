@@ -229,13 +229,37 @@ def test_scores_match_counts(spark):
     texts = ["a b a b c", "a b d", "x y", None, ""]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r for r in backoff_scores.score_documents(table).collect()}
-    # (start a): 2 of 3 texts; (a b): 3 of 3; c, d, x and y occur once and count as one rare word,
-    # which follows b in 2 of 3 cases, starts 1 text of 3 and makes up 4 of 10 words
-    assert got[1]["log10_score"] == pytest.approx(2 * np.log10(2 / 3))
-    assert got[2]["log10_score"] == pytest.approx(np.log10(4 / 10) + np.log10(0.4 * 4 / 10))
+    # (start a): 2 of 3 texts; (a b): 3 of 3; no other text has (b d), (start x) or (x y),
+    # and d, x and y are each 1 of 10 words
+    assert got[1]["log10_score"] == pytest.approx(np.log10(2 / 3) + np.log10(0.4 / 10))
+    assert got[2]["log10_score"] == pytest.approx(np.log10(1 / 10) + np.log10(0.4 / 10))
     assert (got[3]["n_words"], got[4]["log10_score"], got[3]["mean_log10_score"]) == (0, 0, None)
 
 
+@pytest.mark.parametrize("common_share", [backoff_scores.COMMON_SHARE, 50, 1])
+def test_every_rare_word_is_scored_by_its_own_count(spark, common_share):
+    rng = random.Random(5)
+    names = [f"w{i}" for i in range(400)]
+    texts = [rng.choices(names, [1 / (i + 1) for i in range(400)], k=60) for _ in range(40)]
+    texts += [[f"only{i}" for i in range(60)], ["rare", "couple", "w0"], ["w1", "rare", "couple"], ["rare"]]
+    words, pairs, holders = Counter(), Counter(), Counter()
+    for text in texts:
+        own = list(zip([None, *text], text))
+        words.update(text)
+        pairs.update(own)
+        holders.update(set(own))
+    words[None] = len(texts)
+    total = sum(map(len, texts))
+    expected = [sum(np.log10(pairs[a, b] / words[a] if holders[a, b] > 1 else
+                             (0.4 if a else 1) * words[b] / total) for a, b in zip([None, *text], text))
+                for text in texts]
+    table = spark.createDataFrame([(i, " ".join(t).upper()) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in backoff_scores.score_documents(table, common_share=common_share).collect()}
+    assert [got[i]["log10_score"] for i in range(len(texts))] == pytest.approx(expected)
+    assert [got[i]["n_words"] for i in range(len(texts))] == list(map(len, texts))
+    assert got[40]["mean_log10_score"] == min(r["mean_log10_score"] for r in got.values())
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
     table = [(i, prose(i, 40) + (f" zorg{'ab'[i // 10 % 2]} {prose(i, 1)}" if i % 5 == 0 else ""), int(i % 5 == 0))
