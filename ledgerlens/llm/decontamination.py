@@ -29,8 +29,8 @@ from ledgerlens.llm.common import (
 )
 
 # 1: the word counts, 0: it is ignored. The masks ignore different places, so
-# replaced words rarely spoil all of them.
-MASKS = ("11011011", "110010111", "1110100101")
+# replaced words rarely spoil all of them: up to three in an item of 15 words never do.
+MASKS = ("11011011", "110010111", "1110100101", "1110001011", "10000011111")
 # An overlap needs this many equal words, or this share of a shorter item.
 MIN_EQUAL_WORDS = 12
 MIN_SHARE = 0.8
@@ -101,11 +101,17 @@ class Benchmark:
 
 
 def best_stretch(equal: np.ndarray, share: float = MIN_SHARE) -> tuple[int, int]:
-    """The stretch with the most equal words beyond ``share`` of its length."""
-    gains = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - share, -share))])
-    lowest = np.minimum.accumulate(gains)
-    end = int(np.argmax(gains - lowest))
-    return int(np.argmin(gains[:end + 1])), end
+    """The stretch with the most equal words of which at least ``share`` of the words are equal.
+
+    It starts and ends with an equal word. Without any equal word it is empty.
+    """
+    count = np.concatenate([[0], np.cumsum(equal)])
+    surplus = count - share * np.arange(len(count))
+    # the earliest begin for each end; the margin is for rounding
+    begins = np.searchsorted(-np.minimum.accumulate(surplus), -surplus - 1e-6)
+    end = int(np.argmax(count - count[begins]))
+    inside = np.flatnonzero(equal[begins[end]:end]) + begins[end]
+    return (int(inside[0]), int(inside[-1]) + 1) if len(inside) else (0, 0)
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
