@@ -11,9 +11,11 @@ length takes the n-th slot that the patterns hold for that length.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +42,20 @@ def vocabulary_file() -> str:
 
 
 def load_encoder(vocabulary: str):
+    """Encoder for a vocabulary file, with the added tokens of the JSON file beside it.
+
+    A text that holds an added token, such as an end mark, gets that token's
+    single id there.
+    """
     import tiktoken
 
+    with open(os.path.splitext(vocabulary)[0] + ".json", encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=added)
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS,
@@ -56,7 +66,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS,
     one. ``task`` and ``nth`` number the pieces of one length within a task.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(vocabulary).encode_ordinary
+        encode = partial(load_encoder(vocabulary).encode, allowed_special="all")
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows: list[tuple] = []

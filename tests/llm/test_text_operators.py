@@ -115,7 +115,6 @@ def test_pieces_hold_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(packing.vocabulary_file().replace(".tiktoken", ".json"))
-    reference.encode_special_tokens = True
     pieces = packing.pack_documents(docs, size=256).toPandas().sort_values(["doc_id", "start"])
     for doc_id, text, *_ in rows:
         own = pieces[pieces.doc_id == doc_id]
