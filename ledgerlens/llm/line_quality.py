@@ -5,9 +5,8 @@ row. Lines that stand in many different documents of one host (menus,
 notices, footers) are found by counting, and a document that is little more
 than such lines is rejected.
 
-A line counts once for each different pair of neighbouring lines, not once
-for each copy of a document, so a text that was copied many times does not
-turn its own lines into boilerplate.
+A line counts once for each different text of the host that has it, so a text
+that was copied many times does not turn its own lines into boilerplate.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ METRICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 def measured(docs: DataFrame) -> DataFrame:
     """One row per document: ``row`` (all input columns), ``metrics`` and ``lines``.
 
-    ``lines`` holds hash, neighbours and words of every line that has a word.
+    ``lines`` holds hash and words of every line that has a word.
     A null text has no words and no lines.
     """
     breaks = WORD_BREAK_PATTERN.replace("\\", "\\\\")
@@ -79,14 +78,13 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def host_lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word: document, copy key, place, host line hash, context and words."""
+    """Every line with a word: document, copy key, place, host, line hash and words."""
     lines = measured(docs).select(
         F.col("row.doc_id").alias("doc_id"), F.xxhash64("row.text").alias("copy"),
         F.coalesce(F.col("row.source"), F.lit("")).alias("host"), "lines",
         F.posexplode("lines").alias("place", "line"))
     return lines.select(
         "doc_id", "copy", "host", "place", F.col("line.hash").alias("line"),
-        F.expr("xxhash64(get(lines, place - 1).hash, 0, get(lines, place + 1).hash)").alias("context"),
         F.col("line.words").alias("words"),
         F.aggregate("lines", F.lit(0), lambda n, line: n + line["words"]).alias("n_words"))
 
@@ -95,7 +93,7 @@ def frequent_lines(lines: DataFrame, documents: DataFrame,
                    min_documents: int = MIN_LINE_DOCUMENTS,
                    min_share: float = MIN_LINE_SHARE) -> DataFrame:
     """(host, line) of lines found in enough different documents of their host."""
-    counts = (lines.select("host", "line", "context").distinct()
+    counts = (lines.select("host", "line", "copy").distinct()
               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= min_documents))
     sizes = documents.groupBy(F.coalesce("source", F.lit("")).alias("host")).agg(
