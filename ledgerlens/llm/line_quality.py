@@ -96,8 +96,9 @@ def frequent_lines(lines: DataFrame, documents: DataFrame,
     counts = (lines.select("host", "line", "copy").distinct()
               .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
               .where(F.col("n") >= min_documents))
-    sizes = documents.groupBy(F.coalesce("source", F.lit("")).alias("host")).agg(
-        F.count(F.lit(1)).alias("host_documents"))
+    # copies of a text count once here too, or they would hide the host's boilerplate
+    sizes = (documents.select(F.coalesce("source", F.lit("")).alias("host"), F.xxhash64("text").alias("copy"))
+             .distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_documents")))
     return (counts.join(sizes, "host")
             .where(F.col("n") >= min_share * F.col("host_documents")).select("host", "line"))
 

@@ -23,3 +23,11 @@ def test_all_lines_of_a_repeated_block_are_boilerplate(spark):
     got = {r["doc_id"]: r for r in line_quality.judge_documents(table).collect()}
     assert {r["n_boilerplate_words"] for r in got.values()} == {40}
     assert [i for i, r in got.items() if not r["kept"]] == [30]
+
+
+def test_copies_of_one_text_do_not_hide_boilerplate(spark):
+    notice = prose(400, 20)
+    texts = [f"{prose(i + 500, 40)}\n{notice}" for i in range(40)] + [prose(600, 50)] * 960
+    table = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], SCHEMA)
+    got = {r["doc_id"]: r["n_boilerplate_words"] for r in line_quality.judge_documents(table).collect()}
+    assert got == {i: 20 if i < 40 else 0 for i in range(1000)}
