@@ -8,10 +8,11 @@ frequencies. A chunk runs on into the next one by one word less than the longest
 phrase has. Phrases are counted inside each distinct chunk, once, weighted by its
 frequency; one that starts in the part shared with the next chunk is left to that.
 
-Longer phrases are counted after shorter ones. A phrase can only be frequent if
-both phrases that are one word shorter are, so a bit table of those decides which
-are counted at all. The table has a fixed size and never misses a frequent phrase;
-a wrongly passed one is counted and then found to be rare.
+Longer phrases are counted after shorter ones, since a phrase can only be frequent
+if both phrases that are one word shorter are. Most phrases are rare, so they are
+first counted by 40-bit hashes. A bit table of fixed size notes which hashes are
+frequent; only phrases that it passes are then counted as text. It never misses a
+frequent phrase, and a wrongly passed one is found to be rare in the second count.
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ UNKNOWN = "und"
 # One pair of words in so many starts a new chunk; text without a trigger is cut anyway.
 TRIGGER_EVERY = 32
 MAX_CHUNK_WORDS = 4096
-FILTER_BITS = 25
+HASH_BITS = 40
+TABLE_BITS = 25
 
 _BLANK, _BREAK = ord(" "), ord("\n")
 _ENDS_PIECE = np.zeros(256, bool)
@@ -117,46 +119,41 @@ def _lang_hashes(langs: pa.Array) -> np.ndarray:
     return mixed(SliceHash(data)(offsets[:-1], offsets[1:]) + np.uint64(1))
 
 
+def short_key(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - HASH_BITS)
+
+
 class FrequentPhrases:
-    """Bit table of phrase hashes: passes all that were put in, and few others."""
+    """Bit table over the upper bits of phrase hashes: passes all frequent phrases, and few others."""
 
     def __init__(self, bits: np.ndarray):
-        self.bits = bits
-
-    def places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Word of the table and bit in it; the table has a power of two of 64-bit words."""
-        return (hashes % np.uint64(len(self.bits))).astype(np.int64), hashes >> np.uint64(58)
+        self.bits = bits  # 64-bit words, a power of two of them
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        word, bit = self.places(hashes)
-        return (self.bits[word] >> bit) & np.uint64(1) == 1
-
-
-def phrase_filter(counted: DataFrame, filter_bits: int = FILTER_BITS) -> FrequentPhrases:
-    """The bit table of all phrases in ``counted``."""
-    table = FrequentPhrases(np.zeros(1 << (filter_bits - 6), np.uint64))
+        hashes = short_key(hashes)
+        word = (hashes >> np.uint64(6)) % np.uint64(len(self.bits))
+        return (self.bits[word.astype(np.int64)] >> (hashes & np.uint64(63))) & np.uint64(1) == 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_buffer(batch["phrase"])
-            word, bit = table.places(SliceHash(data)(offsets[:-1], offsets[1:]) ^ _lang_hashes(batch["lang"]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(word), pa.array((np.uint64(1) << bit).view(np.int64))], names=["word", "bits"])
 
+def note_frequent(counted: DataFrame, min_count: int, table_bits: int = TABLE_BITS) -> FrequentPhrases:
+    """The bit table of all hashes (``key``) in ``counted`` whose counts ``n`` sum to enough."""
+    words = 1 << (table_bits - 6)
     # at most as many rows as the table has words, whatever the corpus
-    found = counted.select("lang", "phrase").mapInArrow(run, "word long, bits long") \
-                   .groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    filled = table.bits.copy()
-    filled[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return FrequentPhrases(filled)
+    found = (counted.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+             .groupBy(F.expr(f"shiftright(key, 6) % {words}").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow())
+    bits = np.zeros(words, np.uint64)
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return FrequentPhrases(bits)
 
 
 def chunk_phrases(data: np.ndarray, offsets: np.ndarray, own: np.ndarray, copies: np.ndarray,
-                  salt: np.ndarray, words: int, passes: FrequentPhrases | None = None
-                  ) -> tuple[np.ndarray, ...]:
-    """(row, start, stop, n) of each different phrase of ``words`` words; ``n`` sums ``copies``.
+                  salt: np.ndarray, words: int, parts: FrequentPhrases | None = None,
+                  whole: FrequentPhrases | None = None) -> tuple[np.ndarray, ...]:
+    """(key, row, start, stop, n) of each different phrase of ``words`` words; ``n`` sums ``copies``.
 
-    ``salt`` tells the languages of the rows apart.
+    ``salt`` tells the languages of the rows apart. ``parts`` has to pass both
+    phrases that are one word shorter, and ``whole`` the phrase itself.
     """
     kind = np.ones(256, bool)
     kind[[_BLANK, _BREAK]] = False
@@ -167,59 +164,64 @@ def chunk_phrases(data: np.ndarray, offsets: np.ndarray, own: np.ndarray, copies
     linked[:max(len(starts) - 1, 0)] = (row[1:] == row[:-1]) & (data[stops[:-1]] == _BLANK)
     for more in range(words - 1):
         fits &= linked[more:more + len(starts)]
-    at = np.flatnonzero(fits)
-    hashed = SliceHash(data)
-    if passes:
-        at = at[passes(hashed(starts[at], stops[at + words - 2]) ^ salt[row[at]])]
-        at = at[passes(hashed(starts[at + 1], stops[at + words - 1]) ^ salt[row[at]])]
+    at, hashed = np.flatnonzero(fits), SliceHash(data)
+
+    def keys(first: np.ndarray, size: int) -> np.ndarray:
+        return hashed(starts[first], stops[first + size - 1]) ^ salt[row[first]]
+
+    if parts:
+        at = at[parts(keys(at, words - 1))]
+        at = at[parts(keys(at + 1, words - 1))]
+    found = keys(at, words)
+    if whole:
+        passed = whole(found)
+        at, found = at[passed], found[passed]
     if not len(at):
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
-    keys = hashed(starts[at], stops[at + words - 1]) ^ salt[row[at]]
-    order = np.argsort(keys)
-    heads = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    order = np.argsort(found)
+    heads = np.flatnonzero(np.concatenate([[True], np.diff(found[order]) != 0]))
     at, n = at[order], np.add.reduceat(copies[row[at[order]]], heads)
-    return row[at[heads]], starts[at[heads]], stops[at[heads] + words - 1], n
+    return short_key(found[order][heads]).astype(np.int64), row[at[heads]], starts[at[heads]], stops[at[heads] + words - 1], n
 
 
-def count_phrases(dictionary: DataFrame, words: int, passes: FrequentPhrases | None = None) -> DataFrame:
-    """(lang, phrase, n): occurrences in the whole corpus of the phrases of ``words`` words.
-
-    With ``passes``, only of those whose two shorter phrases it lets through.
-    """
-    shared = dictionary.sparkSession.sparkContext.broadcast(passes)
+def _count(dictionary: DataFrame, words: int, parts: FrequentPhrases | None,
+           whole: FrequentPhrases | None = None) -> DataFrame:
+    """Partial counts by hash (key, n), or with ``whole`` by text (lang, phrase, n)."""
+    shared = dictionary.sparkSession.sparkContext.broadcast((parts, whole))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, whole = shared.value
         for batch in batches:
             data, offsets = text_buffer(batch["chunk"])
             own, copies = batch["own"].to_numpy(), batch["copies"].to_numpy()
             salt = _lang_hashes(batch["lang"])
             for a, b in row_blocks(offsets, 1 << 22):
-                part = data[offsets[a]:offsets[b]]
-                row, start, stop, n = chunk_phrases(part, offsets[a:b + 1] - offsets[a], own[a:b],
-                                                    copies[a:b], salt[a:b], words, shared.value)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["lang"].take(pa.array(row + a)), slices(part, start, stop), pa.array(n, pa.int64())],
-                    names=["lang", "phrase", "n"])
+                text = data[offsets[a]:offsets[b]]
+                key, row, start, stop, n = chunk_phrases(text, offsets[a:b + 1] - offsets[a], own[a:b],
+                                                         copies[a:b], salt[a:b], words, parts, whole)
+                if whole is None:
+                    columns = {"key": pa.array(key)}
+                else:
+                    columns = {"lang": batch["lang"].take(pa.array(row + a)), "phrase": slices(text, start, stop)}
+                yield pa.RecordBatch.from_pydict(columns | {"n": pa.array(n, pa.int64())})
 
-    return dictionary.mapInArrow(run, "lang string, phrase string, n long") \
-                     .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return dictionary.mapInArrow(run, "key long, n long" if whole is None else "lang string, phrase string, n long")
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS
-                     ) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
+                     table_bits: int = TABLE_BITS) -> tuple[DataFrame, DataFrame]:
     """Words of each language (lang, n), and all frequent phrases (lang, phrase, words, n)."""
     dictionary = saved(chunk_dictionary(docs))
-    singles = saved(count_phrases(dictionary, 1))
-    totals = singles.groupBy("lang").agg(F.sum("n").alias("n"))
-    levels = [singles.where(F.col("n") >= min_count)]
-    for words in range(2, max_words + 1):
-        passes = phrase_filter(levels[-1])
-        if not passes.bits.any():
+    totals = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("copies")).alias("n"))
+    levels, parts = [], None
+    for words in range(1, max_words + 1):
+        whole = note_frequent(_count(dictionary, words, parts), min_count, table_bits)
+        levels.append(_count(dictionary, words, parts, whole).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                      .where(F.col("n") >= min_count).select("lang", "phrase", F.lit(words).alias("words"), "n"))
+        if not whole.bits.any():
             break
-        levels.append(saved(count_phrases(dictionary, words, passes).where(F.col("n") >= min_count)))
-    found = reduce(DataFrame.union, [level.select("lang", "phrase", F.lit(i).alias("words"), "n")
-                                     for i, level in enumerate(levels, 1)])
-    return totals, found
+        parts = whole
+    return totals, saved(reduce(DataFrame.union, levels))
 
 
 def _part(first, size) -> F.Column:

@@ -72,21 +72,17 @@ def test_chunks_hold_each_phrase_once(rows, every, longest):
             r"[.,;:!?\n\x0b\x0c\r]", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))]
         for size in range(1, 6) if len(chunk) else ():
             data, offsets = text_buffer(chunk)
-            _, start, stop, n = collocations.chunk_phrases(
+            _, _, start, stop, n = collocations.chunk_phrases(
                 data, offsets, own, np.ones(len(own), np.int64), np.zeros(len(own), np.uint64), size)
             got = {bytes(data[a:b]).decode(): c for a, b, c in zip(start, stop, n)}
             assert got == Counter(" ".join(p[i:i + size]) for p in pieces for i in range(len(p) - size + 1))
 
 
-def test_full_filter_still_passes_all(spark, rows):
-    """A bit table that is far too small passes rare phrases too, but misses none."""
-    phrases = spark.createDataFrame([("aa", f"ka {i}") for i in range(500)], "lang string, phrase string")
-    dictionary = collocations.chunk_dictionary(spark.createDataFrame(rows, SCHEMA))
-    every = collocations.count_phrases(dictionary, 2).where("n >= 12")
-    words = collocations.count_phrases(dictionary, 1).where("n >= 12")
-    small = collocations.phrase_filter(words.union(phrases.selectExpr("*", "1L")), filter_bits=8)
-    passed = collocations.count_phrases(dictionary, 2, small).where("n >= 12")
-    assert sorted(passed.collect()) == sorted(every.collect())
+def test_full_table_changes_nothing(spark, rows):
+    """A bit table that is far too small passes rare phrases too, which are then counted as rare."""
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = [sorted(collocations.frequent_phrases(docs, 12, table_bits=bits)[1].collect()) for bits in (7, 25)]
+    assert found[0] == found[1]
 
 
 def test_copies_share_chunks(spark, rows):
