@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import saved
-from ledgerlens.llm.packing import load_encoder, vocabulary_file
+from ledgerlens.llm.packing import load_encoder, text_encoder, vocabulary_file
 from ledgerlens.operators.ranking import global_running_sum
 
 OPEN, MIDDLE, CLOSE = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -81,7 +81,7 @@ def encode_turns(nodes: DataFrame, vocabulary: str) -> DataFrame:
     Marks and text are encoded apart, so the mask falls on token borders.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = load_encoder(vocabulary).encode_ordinary
+        ids = text_encoder(vocabulary, added_tokens=False)
         for batch in batches:
             tokens, sizes, starts, stops = [], [], [], []
             for role, text in zip(batch["role"].to_pylist(), batch["text"].to_pylist(), strict=True):

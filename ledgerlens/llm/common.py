@@ -23,6 +23,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def limit_batches(spark: SparkSession, size: str = "8m") -> None:
+    """From now on hand rows to Python in batches of at most ``size``.
+
+    By default a batch has up to 10,000 rows, which for long texts takes far
+    more memory than the work on them.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 

@@ -13,9 +13,10 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from ledgerlens.llm.common import read_table, saved
 
 SEQUENCE_TOKENS = 2048
 END_TOKEN = 1
+# Characters of white space in one run.
+LONG_BLANK = 100_000
 
 # How the vocabulary's authors split text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -58,6 +61,31 @@ def load_encoder(vocabulary: str):
                              special_tokens=added)
 
 
+def text_encoder(vocabulary: str, added_tokens: bool = True) -> Callable[[str], list[int]]:
+    """Function from a text to its ids; ``added_tokens`` says whether marks in it count as such.
+
+    The fast library overflows its stack on very long runs of white space.
+    Texts that have one are encoded by ``tokenizers``, which gives the same ids.
+    """
+    fast = load_encoder(vocabulary)
+    fast_ids = partial(fast.encode, allowed_special="all") if added_tokens else fast.encode_ordinary
+
+    @cache
+    def thorough():
+        from tokenizers import Tokenizer
+
+        encoder = Tokenizer.from_file(os.path.splitext(vocabulary)[0] + ".json")
+        encoder.encode_special_tokens = not added_tokens
+        return encoder
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_BLANK and any(m.end() - m.start() > LONG_BLANK for m in re.finditer(r"\s+", text)):
+            return thorough().encode(text, add_special_tokens=False).ids
+        return fast_ids(text)
+
+    return encode
+
+
 def cut_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS,
                   end_token: int = END_TOKEN) -> DataFrame:
     """Token pieces of every document: ids (little-endian unsigned 32-bit), place and length.
@@ -66,7 +94,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS,
     one. ``task`` and ``nth`` number the pieces of one length within a task.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(load_encoder(vocabulary).encode, allowed_special="all")
+        encode = text_encoder(vocabulary)
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows: list[tuple] = []

@@ -31,3 +31,20 @@ def test_copies_of_one_text_do_not_hide_boilerplate(spark):
     table = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], SCHEMA)
     got = {r["doc_id"]: r["n_boilerplate_words"] for r in line_quality.judge_documents(table).collect()}
     assert got == {i: 20 if i < 40 else 0 for i in range(1000)}
+
+
+def test_kept_documents_lose_the_notice(spark):
+    notice = prose(700, 12)
+    texts = [f"{prose(i + 800, 40)}\n{notice}\n\n  {notice.upper()} \n{prose(i + 900, 40)}" for i in range(30)]
+    rows = [(i, t, "h", len(t), "clash", "clash") for i, t in enumerate(texts)]
+    clean = (77, f"{prose(990, 40)}\n\n{prose(991, 3)}\n", None, 5, None, None)
+    table = spark.createDataFrame([*rows, clean, clean, (78, None, None, None, None, None)],
+                                  SCHEMA + ", n_chars long, line string, _kept string")
+    kept = line_quality.keep_good_documents(table)
+    assert kept.columns == table.columns
+    got = sorted((tuple(r) for r in kept.collect()), key=str)
+    expected = []
+    for i, _, host, _, *more in rows:
+        text = f"{prose(i + 800, 40)}\n\n{prose(i + 900, 40)}"
+        expected.append((i, text, host, len(text), *more))
+    assert got == sorted([*expected, clean, clean], key=str)
