@@ -12,12 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import decontamination, line_quality, near_duplicates, packing, repeated_passages
-from ledgerlens.llm.common import read_table
+from ledgerlens.llm.common import limit_batches, read_table
 from ledgerlens.session import checkpoint_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat themselves, are too short or are mostly boilerplate."""
+    """Drop documents that repeat themselves or are too short, and lines that a host repeats everywhere."""
     return line_quality.keep_good_documents(docs)
 
 
@@ -28,6 +28,7 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def passage_removal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages that an earlier document already has."""
+    limit_batches(spark)
     return repeated_passages.keep_first_passages(docs)
 
 

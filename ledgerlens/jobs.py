@@ -8,9 +8,9 @@ which the test suite compares with the job.
 
 from __future__ import annotations
 
-from ledgerlens.plans import (allocation, approx, batch_run, cross_sell, customers, models,
-                              products, quality, sampling, scorecard, territory, trends,
-                              views)
+from ledgerlens.plans import (allocation, approx, batch_run, cross_sell, customers, lifetime, mart,
+                              models, products, profit, quality, recommendations, regions,
+                              revisions, sampling, scorecard, sensitivity, territory, trends, views)
 from ledgerlens.streaming import feeds
 
 JOBS = {
@@ -116,6 +116,18 @@ JOBS = {
     "customer_churn_model": models.customer_churn_model,
     "product_demand_forecast": models.product_demand_forecast,
     "stratified_order_sample": sampling.stratified_order_sample,
+    "sales_line_mart": mart.sales_line_mart,
+    "regional_sales_rollup": regions.regional_sales_rollup,
+    "store_account_concentration": regions.store_account_concentration,
+    "product_recommendations": recommendations.product_recommendations,
+    "customer_lifetime_value": lifetime.customer_lifetime_value,
+    "customer_segment_migration": customers.customer_segment_migration,
+    "report_threshold_sensitivity": sensitivity.report_threshold_sensitivity,
+    "scorecard_weight_sensitivity": sensitivity.scorecard_weight_sensitivity,
+    "revision_impact": revisions.revision_impact,
+    "revenue_restatements": revisions.revenue_restatements,
+    "product_profitability": profit.product_profitability,
+    "cost_change_impact": profit.cost_change_impact,
 }
 
 REFERENCE_SQL = {
@@ -213,4 +225,14 @@ REFERENCE_SQL = {
     "stream_late_arrivals": feeds.STREAM_LATE_ARRIVALS_SQL,
     "stream_product_line_totals": feeds.STREAM_PRODUCT_LINE_TOTALS_SQL,
     "stream_territory_monthly_revenue": feeds.STREAM_TERRITORY_MONTHLY_REVENUE_SQL,
+    "sales_line_mart": mart.SALES_LINE_MART_SQL,
+    "regional_sales_rollup": regions.REGIONAL_SALES_ROLLUP_SQL,
+    "store_account_concentration": regions.STORE_ACCOUNT_CONCENTRATION_SQL,
+    "customer_segment_migration": customers.CUSTOMER_SEGMENT_MIGRATION_SQL,
+    "report_threshold_sensitivity": sensitivity.REPORT_THRESHOLD_SENSITIVITY_SQL,
+    "scorecard_weight_sensitivity": sensitivity.SCORECARD_WEIGHT_SENSITIVITY_SQL,
+    "revision_impact": revisions.REVISION_IMPACT_SQL,
+    "revenue_restatements": revisions.REVENUE_RESTATEMENTS_SQL,
+    "product_profitability": profit.PRODUCT_PROFITABILITY_SQL,
+    "cost_change_impact": profit.COST_CHANGE_IMPACT_SQL,
 }

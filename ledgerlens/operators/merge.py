@@ -6,7 +6,9 @@ the rows that win against the stored table, as a new folder
 ``batches/seq=<n>/attempt=<uuid>``, and then publishes a small marker file
 recording the batch name and that folder. The table is the winning rows of
 all recorded batches; since a winner always carries a higher revision than
-what it replaces, the row from the latest batch per key is current.
+what it replaces, the row from the latest batch per key is current. Now and
+then a merge also writes one folder with the current rows of several batches
+(``ledgerlens.operators.compaction``), so that later ones read few folders.
 
 Files are only ever added. A stop before the marker leaves an unrecorded
 folder that nothing reads; a rerun skips recorded batches and resumes with
@@ -23,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.compaction import covering_folders, merged_span
+
 
 class RevisionTable:
     """Rows keyed by ``key``; a row replaces the stored one if ``version`` is higher."""
@@ -35,7 +39,10 @@ class RevisionTable:
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.target).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration())
-        self._markers = self._read_markers()
+        self._markers: list[dict] = []
+        self._merged: dict[int, dict[int, str]] = {}
+        for marker in self._read_markers():
+            self._remember(marker)
 
     def _read_markers(self) -> list[dict]:
         folder = self._path(f"{self.target}/applied")
@@ -55,9 +62,15 @@ class RevisionTable:
                 stream.close()
         return sorted(marks, key=lambda m: m["seq"])
 
+    def _remember(self, marker: dict) -> None:
+        span = marker.get("span", 1)
+        self._merged.setdefault(marker["seq"], {})[span] = marker["path"]
+        if span == 1:
+            self._markers.append(marker)
+
     def _publish(self, marker: dict) -> None:
         """Write the marker under a temporary name and rename it into place."""
-        final = self._path(f"{self.target}/applied/{marker['seq']:06d}.json")
+        final = self._path(f"{self.target}/applied/{marker['seq']:06d}-{marker.get('span', 1)}.json")
         temp = self._path(f"{self.target}/applied/_{uuid.uuid4().hex}.tmp")
         out = self._fs.create(temp, False)
         try:
@@ -65,24 +78,29 @@ class RevisionTable:
         finally:
             out.close()
         if not self._fs.rename(temp, final):
-            raise RuntimeError(f"could not record batch {marker['batch']} at {final}")
+            raise RuntimeError(f"could not record {marker['path']} at {final}")
+        self._remember(marker)
 
     def applied(self) -> list[str]:
         """Recorded batches in the order they were applied."""
         return [m["batch"] for m in self._markers]
 
-    def _winners(self) -> DataFrame | None:
+    def folders(self, first: int = 0) -> list[str]:
+        """The folders that hold the rows of all recorded batches from ``first`` on."""
+        return covering_folders(first, len(self._markers) - 1, lambda seq: self._merged.get(seq, {}))
+
+    def _winners(self, first: int = 0) -> DataFrame | None:
         if not self._markers:
             return None
         fields = self.schema.fields + [T.StructField("seq", T.LongType()),
                                        T.StructField("attempt", T.StringType())]
         return (self.spark.read.option("basePath", f"{self.target}/batches")
                 .schema(T.StructType(fields))
-                .parquet(*[m["path"] for m in self._markers]))
+                .parquet(*self.folders(first)))
 
-    def table(self) -> DataFrame:
-        """The current rows: per key, the row of the latest recorded batch."""
-        rows = self._winners()
+    def table(self, first: int = 0) -> DataFrame:
+        """The current rows: per key, the row of the latest recorded batch (from ``first`` on)."""
+        rows = self._winners(first)
         if rows is None:
             return self.spark.createDataFrame([], self.schema)
         w = Window.partitionBy(self.key).orderBy(F.col("seq").desc())
@@ -111,9 +129,12 @@ class RevisionTable:
         seq = len(self._markers)
         path = f"{self.target}/batches/seq={seq}/attempt={uuid.uuid4().hex}"
         winners.write.parquet(path)
-        marker = {"seq": seq, "batch": name, "path": path}
-        self._publish(marker)
-        self._markers.append(marker)
+        self._publish({"seq": seq, "batch": name, "path": path})
+        span = merged_span(seq)
+        if span > 1:
+            path = f"{self.target}/batches/seq={seq}/attempt={uuid.uuid4().hex}"
+            self.table(first=seq + 1 - span).write.parquet(path)
+            self._publish({"seq": seq, "span": span, "path": path})
         return True
 
 

@@ -19,7 +19,7 @@ from ledgerlens.plans import allocation, cross_sell, customers, products, scorec
 from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.schemas import TABLES
 from ledgerlens.sources.tables import SalesTables
-from ledgerlens.sources.writers import input_version, is_complete
+from ledgerlens.sources.writers import code_version, input_version, is_complete
 
 REPORTS = {
     "territory_quartile_ranking": lambda t: territory.quartile_ranking(
@@ -68,9 +68,9 @@ def report_table(spark: SparkSession, target: str, report: str) -> DataFrame:
 def sales_analytics_batch_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the six reports for a data drop under the session's checkpoint
     folder; a rerun for the same files resumes where the last run stopped,
-    and changed files start a new run."""
-    drop = input_version(spark, root, TABLES)
-    return run_reports(spark, root, f"{checkpoint_dir(spark).rstrip('/')}/sales-analytics/{drop}")
+    and changed files or report definitions start a new run."""
+    run = f"{input_version(spark, root, TABLES)}-{code_version()}"
+    return run_reports(spark, root, f"{checkpoint_dir(spark).rstrip('/')}/sales-analytics/{run}")
 
 
 SALES_ANALYTICS_BATCH_RUN_ROWS = {

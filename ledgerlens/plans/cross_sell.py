@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import exact_quotient, first_match
@@ -81,10 +81,9 @@ def category_margins(t: SalesTables, min_margin: float = MIN_MARGIN) -> DataFram
             .where(F.col("avg_margin") > min_margin))
 
 
-def gaps(t: SalesTables, min_margin: float = MIN_MARGIN,
-         multiplier: Decimal = MULTIPLIER) -> DataFrame:
-    """Per territory and qualifying category, customers of the territory who
-    never bought the category in any territory, and the potential revenue."""
+def missing_customers(t: SalesTables, min_margin: float = MIN_MARGIN) -> DataFrame:
+    """Per territory and qualifying category, how many customers of the
+    territory never bought the category in any territory."""
     # one row per qualifying category, materialised once for both uses below
     qualifying = checkpointed(category_margins(t, min_margin).select(
         "product_category_id", "category_name", "avg_margin"))
@@ -104,15 +103,19 @@ def gaps(t: SalesTables, min_margin: float = MIN_MARGIN,
     grid = customers.select("territory", "_customers", F.explode(qual_array).alias("_q")) \
                     .select("territory", "_customers", "_q.*")
     n = F.col("_customers") - F.coalesce(F.col("_buyers"), F.lit(0))
-    out = (grid.join(buyers, ["territory", "product_category_id"], "left")
-           .select("territory", "product_category_id",
-                   F.col("category_name").alias("missing_category"),
-                   n.alias("potential_customers"), "avg_margin")
-           .where(F.col("potential_customers") > 0))
-    return out.select("territory", "product_category_id", "missing_category",
-                      "potential_customers",
-                      potential_revenue("potential_customers", "avg_margin", multiplier)
-                      .alias("potential_revenue"))
+    return (grid.join(buyers, ["territory", "product_category_id"], "left")
+            .select("territory", "product_category_id",
+                    F.col("category_name").alias("missing_category"),
+                    n.alias("potential_customers"), "avg_margin")
+            .where(F.col("potential_customers") > 0))
+
+
+def gaps(t: SalesTables, min_margin: float = MIN_MARGIN,
+         multiplier: Decimal = MULTIPLIER) -> DataFrame:
+    """Customers missing per territory and qualifying category, with their potential revenue."""
+    return missing_customers(t, min_margin).select(
+        "territory", "product_category_id", "missing_category", "potential_customers",
+        potential_revenue("potential_customers", "avg_margin", multiplier).alias("potential_revenue"))
 
 
 def potential_revenue(customers: str, margin: str, multiplier: Decimal) -> F.Column:
@@ -135,11 +138,15 @@ def territory_totals(gap_df: DataFrame) -> DataFrame:
     return per.select("*", q3.alias("q3_targets"))
 
 
+def priority_label(targets: Column, third_quartile: Column) -> Column:
+    return first_match([(targets >= third_quartile, HIGH), (targets >= third_quartile * 0.5, MEDIUM)], LOW)
+
+
 def priority_report(t: SalesTables, min_margin: float = MIN_MARGIN,
                     multiplier: Decimal = MULTIPLIER) -> DataFrame:
     tot = territory_totals(gaps(t, min_margin, multiplier))
-    n, q3 = F.col("total_targets"), F.col("q3_targets")
-    label = first_match([(n >= q3, HIGH), (n >= q3 * 0.5, MEDIUM)], LOW)
+    n = F.col("total_targets")
+    label = priority_label(n, F.col("q3_targets"))
     return (tot.orderBy(n.desc(), "territory")
             .select("territory", F.col("total_targets").alias("total_cross_sell_targets"),
                     F.col("opportunities").alias("number_of_opportunities"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (calendar_days, customer_type, exact_quotient,
@@ -38,9 +38,13 @@ SEGMENT_RULES = [
 DEFAULT_SEGMENT = "Requires Attention"
 
 
-def value_metrics(t: SalesTables) -> DataFrame:
-    """Orders, revenue, mean order value, lifespan and last order per unit."""
-    units = (facts.orders(t, ["customer_id", "territory_id", "order_date", "total_due"])
+def value_metrics(t: SalesTables, before: dt.date | None = None) -> DataFrame:
+    """Orders, revenue, mean order value, lifespan and last order per unit.
+
+    With ``before``, from orders placed before that date alone.
+    """
+    placed = facts.orders(t, ["customer_id", "territory_id", "order_date", "total_due"])
+    units = ((placed.where(F.col("order_date") < F.lit(before)) if before else placed)
              .groupBy("customer_id", "territory_id")
              .agg(F.count("*").alias("order_count"),
                   F.sum("total_due").cast("decimal(38,4)").alias("total_revenue"),
@@ -71,17 +75,39 @@ def tertiles(metrics: DataFrame, as_of: dt.date = AS_OF, with_aov: bool = True)
                       months_since("last_order_date", as_of).alias("months_since_last_order"))
 
 
-def segments(t: SalesTables, as_of: dt.date = AS_OF,
-             churn_months: int = CHURN_MONTHS) -> DataFrame:
-    """Every unit with its tertiles and its segment, first matching rule wins.
+def segment_label(churn_months: int | Column = CHURN_MONTHS) -> Column:
+    """The segment of a unit with tertiles, first matching rule wins.
 
     A unit is at risk when its last order is more than ``churn_months`` ago.
     """
-    tiles = tertiles(value_metrics(t), as_of, with_aov=False)
     r, f, m = F.col("revenue_tertile"), F.col("frequency_tertile"), F.col("months_since_last_order")
-    seg = first_match([*((rule(r, f), label) for label, rule in SEGMENT_RULES),
-                       (m > churn_months, AT_RISK)], DEFAULT_SEGMENT)
-    return tiles.withColumn("customer_segment", seg)
+    return first_match([*((rule(r, f), label) for label, rule in SEGMENT_RULES),
+                        (m > churn_months, AT_RISK)], DEFAULT_SEGMENT)
+
+
+def segments(t: SalesTables, as_of: dt.date = AS_OF, churn_months: int = CHURN_MONTHS,
+             before: dt.date | None = None) -> DataFrame:
+    """Every unit with its tertiles and its segment, from orders ``before`` a date or from all."""
+    tiles = tertiles(value_metrics(t, before), as_of, with_aov=False)
+    return tiles.withColumn("customer_segment", segment_label(churn_months))
+
+
+def segment_migration(t: SalesTables, start: dt.date, end: dt.date) -> DataFrame:
+    """Units by their segment at ``start`` and at ``end``, with their revenue in between.
+
+    Units are ranked afresh at each date, from the orders before it. Every
+    unit of the first date is also one of the second, and its revenue in
+    between is the difference of its revenue up to both.
+    """
+    unit = ["customer_id", "territory_id"]
+    old = segments(t, start, before=start).select(*unit, F.col("customer_segment").alias("from_segment"),
+                                                  F.col("total_revenue").alias("_earlier"))
+    new = segments(t, end, before=end).select(*unit, F.col("customer_segment").alias("to_segment"), "total_revenue")
+    spent = F.col("total_revenue") - F.coalesce("_earlier", F.lit(0))
+    moves = new.join(old, unit, "left").groupBy("from_segment", "to_segment").agg(
+        F.count("*").alias("units"), F.sum(spent).cast("decimal(38,4)").alias("revenue"))
+    share = F.col("units") / F.sum("units").over(Window.partitionBy("from_segment"))
+    return moves.select("from_segment", "to_segment", "units", share.alias("unit_share"), "revenue")
 
 
 def segment_summary(t: SalesTables, as_of: dt.date = AS_OF,
@@ -126,6 +152,11 @@ def customer_segment_summary(spark: SparkSession, root: str) -> DataFrame:
     return written_report(segment_summary(_tables(spark, root)), "customer-segment-summary")
 
 
+def customer_segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    """How units moved between segments over the last year."""
+    return segment_migration(_tables(spark, root), AS_OF.replace(year=AS_OF.year - 1), AS_OF)
+
+
 def at_risk_revenue_by_territory(spark: SparkSession, root: str) -> DataFrame:
     seg = segments(_tables(spark, root))
     at_risk = F.col("customer_segment") == AT_RISK
@@ -401,3 +432,38 @@ m AS (
     JOIN territory t ON o.territory_id = t.territory_id GROUP BY ALL
 )
 SELECT *, CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY territory_id, order_year) AS DOUBLE) AS type_share FROM m"""
+
+
+def _segments_at_sql(year: int) -> str:
+    return f"""SELECT customer_id, territory_id, revenue, CASE
+            WHEN r = 3 AND f >= 2 THEN 'Champions (Retain & Reward)'
+            WHEN r = 3 AND f = 1 THEN 'Big Spenders (Increase Frequency)'
+            WHEN r = 2 AND f = 3 THEN 'Loyal Customers (Upsell)'
+            WHEN r = 1 AND f = 3 THEN 'Promising (Develop)'
+            WHEN 12 * ({year} - year(last_order)) + 10 - month(last_order) > 12 THEN 'At Risk (Win Back)'
+            ELSE 'Requires Attention' END AS segment
+    FROM (
+        SELECT *, ntile(3) OVER (ORDER BY revenue, customer_id, territory_id) AS r,
+               ntile(3) OVER (ORDER BY orders, customer_id, territory_id) AS f
+        FROM (
+            SELECT o.customer_id, o.territory_id, sum(o.total_due) AS revenue, count(*) AS orders,
+                   max(o.order_date) AS last_order
+            FROM cur o JOIN customer_account c ON o.customer_id = c.customer_id
+            JOIN territory t ON o.territory_id = t.territory_id
+            WHERE o.order_date < DATE '{year}-10-01' GROUP BY ALL
+        )
+    )"""
+
+
+CUSTOMER_SEGMENT_MIGRATION_SQL = f"""WITH {CURRENT_ORDERS},
+old AS ({_segments_at_sql(2023)}),
+new AS ({_segments_at_sql(2024)}),
+between_dates AS (
+    SELECT customer_id, territory_id, sum(total_due) AS revenue FROM cur
+    WHERE order_date >= DATE '2023-10-01' AND order_date < DATE '2024-10-01' GROUP BY ALL
+)
+SELECT old.segment AS from_segment, new.segment AS to_segment, count(*) AS units,
+       count(*) / sum(count(*)) OVER (PARTITION BY old.segment) AS unit_share,
+       CAST(coalesce(sum(b.revenue), 0) AS DECIMAL(38,4)) AS revenue
+FROM new LEFT JOIN old USING (customer_id, territory_id) LEFT JOIN between_dates b USING (customer_id, territory_id)
+GROUP BY old.segment, new.segment"""

@@ -10,7 +10,7 @@ of products grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import first_match, growth
@@ -91,6 +91,11 @@ def thresholds(avgs: DataFrame, key: str, ps=(0.25, 0.75)) -> dict[str, F.Column
     return out
 
 
+def quadrant(high_revenue: Column, high_growth: Column) -> Column:
+    return first_match([(high_revenue & high_growth, STAR), (high_revenue, CASH_COW),
+                        (high_growth, QUESTION_MARK)], DOG)
+
+
 def classify(avgs: DataFrame, key: str, cut: float = 0.75) -> DataFrame:
     """Quadrant label from the ``cut`` percentiles of both means.
 
@@ -102,10 +107,8 @@ def classify(avgs: DataFrame, key: str, cut: float = 0.75) -> DataFrame:
     thr = thresholds(avgs, key, (0.25, cut))
     high_rev = F.col("avg_revenue") >= thr["q3_revenue"]
     high_growth = F.col("avg_growth") >= thr["q3_growth"]
-    label = first_match([(high_rev & high_growth, STAR), (high_rev, CASH_COW),
-                         (high_growth, QUESTION_MARK)], DOG)
     return avgs.select("*", *[c.alias(n) for n, c in thr.items()],
-                       label.alias("classification"))
+                       quadrant(high_rev, high_growth).alias("classification"))
 
 
 def growth_matrix(t: SalesTables, cut: float = 0.75) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import exact_quotient, first_match, growth, territory_label
@@ -80,9 +80,14 @@ def normalized_scores(metrics: DataFrame) -> DataFrame:
     return metrics.select("*", *[percent_rank_score(m).alias(s) for s, m in SCORES.items()])
 
 
-def weighted_score(scores: DataFrame, weights: dict[str, Decimal] = WEIGHTS) -> DataFrame:
-    """Composite from the rounded scores, rounded again, and the recommendation."""
+def composite_score(weights: dict[str, Decimal] = WEIGHTS) -> Column:
+    """Weighted sum of the rounded scores, rounded again to 2 places."""
     composite = sum((F.col(s) * F.lit(w) for s, w in weights.items()), F.lit(Decimal("0")))
+    return F.round(composite, 2).cast("decimal(5,2)")
+
+
+def weighted_score(scores: DataFrame, weights: dict[str, Decimal] = WEIGHTS) -> DataFrame:
+    """The composite score and the recommendation."""
     g, p, c, r = (F.col(x) for x in ("growth_score", "profit_score",
                                      "customer_score", "revenue_score"))
     rec = first_match([
@@ -91,7 +96,7 @@ def weighted_score(scores: DataFrame, weights: dict[str, Decimal] = WEIGHTS) ->
         ((g < 25) & (r > 75), "Market Saturation - Diversify"),
         (c < 50, "Focus on Customer Acquisition"),
     ], "Balanced Growth Strategy")
-    return scores.select("*", F.round(composite, 2).cast("decimal(5,2)").alias("composite_score"),
+    return scores.select("*", composite_score(weights).alias("composite_score"),
                          rec.alias("strategic_recommendation"))
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the seven sales tables.
+"""Declared schemas of the seven sales tables and of the products' cost history.
 
 Ids are BIGINT, money DECIMAL(19,4), line totals DECIMAL(38,6) and times
 TIMESTAMP_NTZ. ``REQUIRED`` lists, per table, the columns that are never
@@ -61,6 +61,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("special_offer_id", T.IntegerType()), ("unit_price", _MONEY),
         ("unit_price_discount", _MONEY),
         ("line_total", T.DecimalType(38, 6)), ("modified_date", _NTZ)),
+    "product_cost_history": _schema(
+        ("product_id", T.LongType()), ("start_date", _NTZ),
+        ("standard_cost", _MONEY), ("modified_date", _NTZ)),
 }
 
 REQUIRED: dict[str, tuple[str, ...]] = {
@@ -83,6 +86,9 @@ REQUIRED: dict[str, tuple[str, ...]] = {
                            "order_qty", "product_id", "special_offer_id",
                            "unit_price", "unit_price_discount", "line_total",
                            "modified_date"),
+    "product_cost_history": ("product_id", "start_date", "standard_cost",
+                             "modified_date"),
 }
 
-TABLES: tuple[str, ...] = tuple(SCHEMAS)
+# The tables of the sales model; a data drop may lack the cost history.
+TABLES: tuple[str, ...] = tuple(name for name in SCHEMAS if name != "product_cost_history")

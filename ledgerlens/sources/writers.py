@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,3 +64,16 @@ def input_version(spark: SparkSession, root: str, tables: Iterable[str]) -> str:
             file = files.next()
             seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:16]
+
+
+def code_version(package: Path = Path(__file__).parent.parent,
+                 parts: Iterable[str] = ("functions", "operators", "plans", "sources")) -> str:
+    """A short name for the present code of the sales jobs.
+
+    Stored results are kept under it, so that a corrected rule or a changed
+    threshold is never answered with tables from before the change.
+    """
+    code = hashlib.sha256()
+    for path in sorted(path for part in parts for path in (package / part).glob("*.py")):
+        code.update(path.name.encode() + path.read_bytes())
+    return code.hexdigest()[:16]

@@ -6,6 +6,9 @@ writes a new attempt instead of replacing the old one; since a micro-batch
 is recomputed from the same offsets and state, every finished attempt of a
 batch holds the same rows, and readers take exactly one finished attempt per
 batch. Nothing is ever deleted, so nothing half-written can be observed.
+
+An attempt may also be merged: ``attempt=merged-<span>-<uuid>`` stands for the
+last ``span`` micro-batches (``ledgerlens.operators.compaction``).
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.compaction import covering_folders
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -24,9 +29,10 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def new_attempt(target: str, batch_id: int) -> str:
-    """An unused folder for one attempt at a micro-batch."""
-    return f"{target}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+def new_attempt(target: str, batch_id: int, span: int = 1) -> str:
+    """An unused folder for one attempt at a micro-batch, or at merging the last ``span``."""
+    merged = f"merged-{span}-" if span > 1 else ""
+    return f"{target}/batch_id={batch_id}/attempt={merged}{uuid.uuid4().hex}"
 
 
 class ChangelogSink:
@@ -42,30 +48,30 @@ class ChangelogSink:
         rows.write.parquet(new_attempt(self.target, batch_id))
 
 
-def finished_attempts(spark: SparkSession, target: str, before: int | None = None) -> list[str]:
-    """One finished attempt folder per batch, of batches below ``before`` if given."""
+def finished_attempts(spark: SparkSession, target: str, before: int | None = None, first: int = 0) -> list[str]:
+    """Finished folders that hold every micro-batch from ``first`` on, below ``before`` if given, once."""
     jvm, fs, root = _fs(spark, target)
     if not fs.exists(root):
         return []
-    chosen = []
-    for batch in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith("batch_id=")):
-            continue
-        if before is not None and int(name.removeprefix("batch_id=")) >= before:
-            continue
-        attempts = sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())
-                          if a.isDirectory() and a.getPath().getName().startswith("attempt="))
-        done = [a for a in attempts if fs.exists(jvm.org.apache.hadoop.fs.Path(a + "/_SUCCESS"))]
-        if done:
-            chosen.append(done[0])
-    return chosen
+    if before is None:
+        names = [status.getPath().getName() for status in fs.listStatus(root)]
+        before = max((int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")), default=-1) + 1
+
+    def finished(batch_id: int) -> dict[int, str]:
+        folder, found = jvm.org.apache.hadoop.fs.Path(f"{target}/batch_id={batch_id}"), {}
+        for attempt in sorted(s.getPath().toString() for s in fs.listStatus(folder)) if fs.exists(folder) else []:
+            kind = attempt.rpartition("attempt=")[2].split("-")
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{attempt}/_SUCCESS")):
+                found.setdefault(int(kind[1]) if kind[0] == "merged" else 1, attempt)
+        return found
+
+    return covering_folders(first, before - 1, finished)
 
 
 def read_changelog(spark: SparkSession, target: str, schema: T.StructType,
-                   before: int | None = None) -> DataFrame:
-    """All finished micro-batch outputs (below ``before`` if given), with their ``batch_id``."""
-    paths = finished_attempts(spark, target, before)
+                   before: int | None = None, first: int = 0) -> DataFrame:
+    """All finished micro-batch outputs from ``first`` on (below ``before`` if given), with their ``batch_id``."""
+    paths = finished_attempts(spark, target, before, first)
     if not paths:
         return spark.createDataFrame(
             [], T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))

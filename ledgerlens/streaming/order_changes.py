@@ -5,7 +5,8 @@ revision changed or moved it. Per micro-batch, the orders it touches are
 joined with their last stored version, and each order that changed is written
 with its version before and after. The running table then gets, per key, the
 sum of those changes: -1 for each version left, +1 for each version taken.
-Only the columns of ``VERSION`` are stored, never whole order rows.
+Only the columns of ``VERSION`` are stored, never whole order rows, and merged
+folders keep the number of folders that a micro-batch reads small.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.compaction import merged_span
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.streaming.changelog import new_attempt, read_changelog
 
@@ -38,11 +40,16 @@ def order_versions(header: DataFrame) -> DataFrame:
             .select(ORDER, F.col("_top").withField("first_arrival", F.col("_arrival")).alias("_new")))
 
 
+def last_versions(changes: DataFrame) -> DataFrame:
+    """(order, after): each order's version after its latest change."""
+    return changes.groupBy(ORDER).agg(F.max_by("after", "batch_id").alias("after"))
+
+
 def order_changes(header: DataFrame, earlier: DataFrame) -> DataFrame:
     """Orders that the rows of ``header`` change, given all ``earlier`` changes."""
     incoming = order_versions(header)
-    stored = (earlier.join(incoming.select(ORDER), ORDER, "left_semi")
-              .groupBy(ORDER).agg(F.max_by("after", "batch_id").alias("before")))
+    stored = (last_versions(earlier.join(incoming.select(ORDER), ORDER, "left_semi"))
+              .withColumnRenamed("after", "before"))
     keep = F.col("before.revision_number") >= F.col("_new.revision_number")
     after = (F.when(keep, F.col("before")).otherwise(F.col("_new"))
              .withField("first_arrival", F.least("before.first_arrival", "_new.first_arrival")))
@@ -76,3 +83,8 @@ class RunningTableSink:
         order_changes(header, earlier).write.parquet(path)
         written = spark.read.schema(CHANGES).parquet(path)
         self.running(signed_versions(written)).write.parquet(new_attempt(self.output, batch_id))
+        span = merged_span(batch_id)
+        if span > 1:  # later micro-batches ask only for an order's last version
+            recent = read_changelog(spark, self.changes, CHANGES, before=batch_id + 1, first=batch_id + 1 - span)
+            last_versions(recent).select(ORDER, F.lit(None).cast(_VERSION_TYPE).alias("before"), "after") \
+                .write.parquet(new_attempt(self.changes, batch_id, span))

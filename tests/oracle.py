@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("territory", "product_category", "product_subcategory", "product",
-          "customer_account", "sales_order_header", "sales_order_detail")
+          "customer_account", "sales_order_header", "sales_order_detail", "product_cost_history")
 
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:

@@ -6,6 +6,8 @@ import shutil
 
 from conftest import data_dir
 from ledgerlens.plans import batch_run
+from ledgerlens.sources.schemas import TABLES
+from ledgerlens.sources.writers import code_version
 
 
 def test_resume_writes_each_report_once(spark, tmp_path, monkeypatch):
@@ -29,14 +31,26 @@ def test_resume_writes_each_report_once(spark, tmp_path, monkeypatch):
 
 
 def test_changed_input_starts_a_new_run(spark, tmp_path):
-    root = str(tmp_path / "drop")
-    shutil.copytree(data_dir("sf0.001"), root)
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    for file in os.listdir(data_dir("sf0.001")):  # without the modes of the source, which may be read-only
+        if file in {f"{name}.parquet" for name in TABLES}:
+            shutil.copyfile(os.path.join(data_dir("sf0.001"), file), drop / file)
+    root, path = str(drop), str(drop / "territory.parquet")
     before = {r.report: r.row_count for r in batch_run.sales_analytics_batch_run(spark, root).collect()}
-    path = f"{root}/territory.parquet"
-    rows = spark.read.parquet(path).limit(7).toPandas()
-    kept = spark.createDataFrame(rows, spark.read.parquet(path).schema)
-    kept.coalesce(1).write.parquet(f"{root}/fewer")
-    os.replace(next(str(p) for p in (tmp_path / "drop" / "fewer").glob("part-*.parquet")), path)
+    spark.read.parquet(path).limit(7).coalesce(1).write.parquet(str(tmp_path / "fewer"))
+    os.replace(next((tmp_path / "fewer").glob("part-*.parquet")), path)
     after = {r.report: r.row_count for r in batch_run.sales_analytics_batch_run(spark, root).collect()}
     assert before["territory_quartile_ranking"] == 40
     assert after["territory_quartile_ranking"] == 7
+
+
+def test_changed_definition_changes_the_version(tmp_path):
+    for folder in ("plans", "sources"):
+        (tmp_path / folder).mkdir()
+    rule = tmp_path / "plans" / "report.py"
+    rule.write_text("CUT = 0.75")
+    before = code_version(tmp_path)
+    assert code_version(tmp_path) == before
+    rule.write_text("CUT = 0.8")
+    assert code_version(tmp_path) != before
