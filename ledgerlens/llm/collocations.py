@@ -208,20 +208,41 @@ def _count(dictionary: DataFrame, words: int, parts: FrequentPhrases | None,
     return dictionary.mapInArrow(run, "key long, n long" if whole is None else "lang string, phrase string, n long")
 
 
+def _keys(phrases: DataFrame) -> DataFrame:
+    """The keys under which phrases (lang, phrase) are counted."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch["phrase"])
+            hashes = SliceHash(data)(offsets[:-1], offsets[1:]) ^ _lang_hashes(batch["lang"])
+            yield pa.RecordBatch.from_pydict({"key": pa.array(short_key(hashes).astype(np.int64))})
+
+    return phrases.select("lang", "phrase").mapInArrow(run, "key long")
+
+
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,
                      table_bits: int = TABLE_BITS) -> tuple[DataFrame, DataFrame]:
-    """Words of each language (lang, n), and all frequent phrases (lang, phrase, words, n)."""
+    """Words of each language (lang, n), and frequent phrases with their words (lang, phrase, words, n).
+
+    Single words are counted as text only if they stand in a frequent phrase.
+    """
     dictionary = saved(chunk_dictionary(docs))
     totals = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("copies")).alias("n"))
-    levels, parts = [], None
-    for words in range(1, max_words + 1):
+
+    def counted(words: int, parts: FrequentPhrases | None, whole: FrequentPhrases) -> DataFrame:
+        return (_count(dictionary, words, parts, whole).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                .where(F.col("n") >= min_count).select("lang", "phrase", F.lit(words).alias("words"), "n"))
+
+    parts, levels = note_frequent(_count(dictionary, 1, None), min_count, table_bits), []
+    for words in range(2, max_words + 1):
         whole = note_frequent(_count(dictionary, words, parts), min_count, table_bits)
-        levels.append(_count(dictionary, words, parts, whole).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-                      .where(F.col("n") >= min_count).select("lang", "phrase", F.lit(words).alias("words"), "n"))
+        levels.append(counted(words, parts, whole))
         if not whole.bits.any():
             break
         parts = whole
-    return totals, saved(reduce(DataFrame.union, levels))
+    longer = saved(reduce(DataFrame.union, levels))
+    inside = longer.where("words = 2").select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
+    singles = counted(1, None, note_frequent(_keys(inside).withColumn("n", F.lit(1)), 1, table_bits))
+    return totals, saved(singles).union(longer)
 
 
 def _part(first, size) -> F.Column:

@@ -81,7 +81,8 @@ def test_chunks_hold_each_phrase_once(rows, every, longest):
 def test_full_table_changes_nothing(spark, rows):
     """A bit table that is far too small passes rare phrases too, which are then counted as rare."""
     docs = spark.createDataFrame(rows, SCHEMA)
-    found = [sorted(collocations.frequent_phrases(docs, 12, table_bits=bits)[1].collect()) for bits in (7, 25)]
+    found = [sorted(collocations.score_phrases(*collocations.frequent_phrases(docs, 12, table_bits=bits)).collect())
+             for bits in (7, 25)]
     assert found[0] == found[1]
 
 
