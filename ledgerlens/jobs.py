@@ -8,10 +8,11 @@ which the test suite compares with the job.
 
 from __future__ import annotations
 
-from ledgerlens.plans import (allocation, approx, batch_run, cross_sell, customers, lifetime, mart,
-                              models, products, profit, quality, recommendations, regions,
-                              revisions, sampling, scorecard, sensitivity, territory, trends, views)
-from ledgerlens.streaming import feeds
+from ledgerlens.plans import (allocation, approx, batch_run, cross_sell, customers, drivers, lifetime,
+                              mart, models, products, profit, quality, recommendations, regions,
+                              revisions, sampling, scorecard, sensitivity, snapshots, territory,
+                              trends, views)
+from ledgerlens.streaming import category_sales, feeds
 
 JOBS = {
     "customer_average_order_cents": views.customer_average_order_cents,
@@ -128,6 +129,10 @@ JOBS = {
     "revenue_restatements": revisions.revenue_restatements,
     "product_profitability": profit.product_profitability,
     "cost_change_impact": profit.cost_change_impact,
+    "revenue_change_drivers": drivers.revenue_change_drivers,
+    "territory_growth_confidence": drivers.territory_growth_confidence,
+    "customer_monthly_features": snapshots.customer_monthly_features,
+    "stream_category_sales": category_sales.stream_category_sales,
 }
 
 REFERENCE_SQL = {
@@ -235,4 +240,7 @@ REFERENCE_SQL = {
     "revenue_restatements": revisions.REVENUE_RESTATEMENTS_SQL,
     "product_profitability": profit.PRODUCT_PROFITABILITY_SQL,
     "cost_change_impact": profit.COST_CHANGE_IMPACT_SQL,
+    "revenue_change_drivers": drivers.REVENUE_CHANGE_DRIVERS_SQL,
+    "customer_monthly_features": snapshots.CUSTOMER_MONTHLY_FEATURES_SQL,
+    "stream_category_sales": category_sales.STREAM_CATEGORY_SALES_SQL,
 }
