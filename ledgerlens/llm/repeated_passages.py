@@ -34,7 +34,8 @@ LENGTH = 50
 ANCHOR = 16
 # Bytes of text within which runs are matched before any are sent on.
 BLOCK_BYTES = 1 << 23
-PIECE_BYTES = 1 << 20
+# Bytes hashed at once; arrays for each take about eighty times as much.
+PIECE_BYTES = 1 << 18
 # An anchor with more different runs than this is split by the windows themselves.
 CROWDED_RUNS = 20_000
 # Anchor and run hashes keep 48 bits each; a run must agree in both.
