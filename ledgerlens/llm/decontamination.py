@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import (
+    SliceHash,
     drop_documents,
+    lower_ascii,
     mixed,
     read_table,
     row_blocks,
-    term_hashes,
+    term_spans,
     text_buffer,
 )
 
@@ -34,14 +36,39 @@ MASKS = ("11011011", "110010111", "1110100101", "1110001011", "10000011111")
 # An overlap needs this many equal words, or this share of a shorter item.
 MIN_EQUAL_WORDS = 12
 MIN_SHARE = 0.8
-# Items with fewer words say too little to be recognised.
-MIN_ITEM_WORDS = 5
+# Shorter items are found only where they stand unchanged, and those with fewer words than
+# this are left out: a phrase of three words stands in many texts that owe it nothing.
+MIN_ITEM_WORDS = 4
 BLOCK_BYTES = 8 << 20
 
 _PLACE_FACTORS = np.random.default_rng(11).integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) \
     + np.uint64(1)
 
 
+def split_terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every term, A-Z lower-cased, and the number of terms before each row.
+
+    Chinese and Japanese put no spaces between words, so each of their
+    characters is a term.
+    """
+    starts, stops, rows = term_spans(data, offsets)
+    alone = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))  # first bytes of U+3000 to U+9FFF
+    if len(alone):
+        after = alone[alone + 3 < len(data)] + 3
+        within = np.searchsorted(starts, after, "right") - 1
+        edges = np.unique(np.concatenate([starts, alone, after[after < stops[within]]]))
+        stops = np.minimum(stops[np.searchsorted(starts, edges, "right") - 1], np.append(edges[1:], len(data)))
+        starts, rows = edges, np.searchsorted(edges, offsets)
+    return SliceHash(lower_ascii(data))(starts, stops), rows
+
+
+def short_masks(words: int) -> list[str]:
+    """Masks as long as an item of so few words, each ignoring one word if the rest is enough."""
+    if words - 1 < MIN_SHARE * words:
+        return ["1" * words]
+    return ["1" * place + "0" + "1" * (words - place - 1) for place in range(words)]
+
+
 def seed_hashes(words: np.ndarray, rows: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of ``mask`` laid at every word where it fits into the row, and those words."""
     n = len(words) - len(mask) + 1
@@ -61,12 +88,12 @@ class Benchmark:
 
     def __init__(self, ids: list[int], texts: list[str]):
         data, offsets = text_buffer(pa.array(texts, pa.string()))
-        self.ids, (self.words, self.rows) = ids, term_hashes(data, offsets)
+        self.ids, (self.words, self.rows) = ids, split_terms(data, offsets)
         sizes = np.diff(self.rows)
-        # an item too short for a mask is looked up by all of its words
+        # an item too short for a mask has its own
         short = {int(n) for n in sizes if MIN_ITEM_WORDS <= n < max(map(len, MASKS))}
         self.seeds = []
-        for mask in [*MASKS, *("1" * n for n in sorted(short))]:
+        for mask in [*MASKS, *(mask for n in sorted(short) for mask in short_masks(n))]:
             hashes, at = seed_hashes(self.words, self.rows, mask)
             item = np.searchsorted(self.rows, at, "right") - 1
             ok = sizes[item] >= MIN_ITEM_WORDS if mask in MASKS else sizes[item] == len(mask)
@@ -120,7 +147,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Columns: doc_id, item_id, first_word and last_word (of the document, its
     terms counted from 0, the last excluded), equal_words and overlap (equal
     words as a share of the item). Clean documents have no row. Null texts
-    match nothing; repeated rows of a document or an item count once.
+    match nothing; repeated rows of a document or an item count once. All
+    documents are read once per 8 MB of benchmark text.
     """
     items = benchmark.where("text is not null and item_id is not null").select("item_id", "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -145,7 +173,7 @@ def _scan(docs: DataFrame, seeds) -> DataFrame:
             data, offsets = text_buffer(batch["text"])
             ids, rows = batch["doc_id"], []
             for first, last in row_blocks(offsets):
-                words, before = term_hashes(data[offsets[first]:offsets[last]],
+                words, before = split_terms(data[offsets[first]:offsets[last]],
                                             offsets[first:last + 1] - offsets[first])
                 for row, item, begin, end, n in known.hits(words, before):
                     size = int(known.rows[item + 1] - known.rows[item])
