@@ -1,5 +1,8 @@
 """Predict categories of toxicity one after another.
 
+Labels often say only whether a document is toxic, not how. The kinds are then found
+in the labelled documents: toxic ones that share telling terms form a kind.
+
 Each category has a linear model over the terms of a text and over the
 probabilities of the categories before it, so a later category can build on an
 earlier one. While training, those earlier probabilities come from models that
@@ -12,29 +15,30 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import SliceHash, lower_ascii, row_blocks, term_spans, text_buffer
+from ledgerlens.llm.common import (SliceHash, lower_ascii, read_table, row_blocks, saved, term_spans,
+                                   text_buffer)
 
 # Labelled documents to learn from, picked by a hash of their id.
 SAMPLE_DOCUMENTS = 6000
 MAX_TERMS = 700
 FOLDS = 3
 THRESHOLD = 0.5
-# Terms are told apart by this many bits of their hash.
-TERM_BITS = 20
+# Kinds of toxicity to look for where the labels don't name any.
+KINDS = 2
 # Words of one stem also share a feature: their first bytes.
 STEM_BYTES = 6
 
 
 def term_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two codes per term, for the term and for its stem, and the codes before each row."""
+    """Two hashes per term, for the term and for its stem, and the hashes before each row."""
     starts, stops, rows = term_spans(data, offsets)
     hashed = SliceHash(lower_ascii(data))
     stems = hashed(starts, np.minimum(stops, starts + STEM_BYTES)) * np.uint64(3)
     both = np.stack([hashed(starts, stops), stems], axis=1).ravel()
-    return (both >> np.uint64(64 - TERM_BITS)).astype(np.int64), 2 * rows
+    return both.view(np.int64), 2 * rows
 
 
 def terms_of(docs: DataFrame) -> DataFrame:
@@ -45,11 +49,48 @@ def terms_of(docs: DataFrame) -> DataFrame:
             terms = []
             for a, b in row_blocks(offsets):
                 codes, rows = term_codes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                terms += [np.unique(codes[i:j]).astype(np.int32) for i, j in zip(rows[:-1], rows[1:], strict=True)]
+                terms += [np.unique(codes[i:j]) for i, j in zip(rows[:-1], rows[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(terms, pa.list_(pa.int32()))], names=["doc_id", "terms"])
+                [batch["doc_id"], pa.array(terms, pa.list_(pa.int64()))], names=["doc_id", "terms"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, terms array<long>")
+
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, terms array<int>")
+def telling_terms(labelled: DataFrame, toxic: str, most: int = MAX_TERMS) -> np.ndarray:
+    """The terms whose documents differ most from the rest in their share of toxic ones."""
+    share = labelled.agg(F.avg(toxic)).first()[0] or 0.0
+    found, bad = F.count("*"), F.sum(toxic)
+    gain = (bad - found * share) ** 2 / (found * share * (1 - share) + 1)
+    best = (labelled.select(F.explode("terms").alias("term"), toxic).groupBy("term")
+            .agg(gain.alias("gain"), found.alias("n")).where("n >= 3 and gain > 0")
+            .orderBy(F.desc("gain"), "term").limit(most))
+    return np.sort(np.array([r["term"] for r in best.select("term").collect()], np.int64))
+
+
+def toxic_kinds(x: np.ndarray, toxic: np.ndarray, kinds: int = KINDS) -> np.ndarray:
+    """A 0/1 column per kind: groups of toxic documents with like telling terms (k-means).
+
+    Terms count by how much more often toxic documents have them than others.
+    """
+    bad = np.flatnonzero(toxic > 0)
+    found = np.zeros((len(x), kinds), np.float32)
+    if not len(bad) or not kinds or not x.shape[1]:
+        return found
+    excess = np.maximum(x[bad].mean(axis=0) - x[toxic == 0].mean(axis=0), 0) if len(bad) < len(x) else 1.0
+    points = x[bad] * excess
+    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
+    # start with equal parts along the direction in which they differ most
+    spread = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)[2][0]
+    group = np.argsort(np.argsort(points @ spread, kind="stable")) * kinds // len(points)
+    centers = np.stack([points[group == k].mean(axis=0) if (group == k).any() else points[0] for k in range(kinds)])
+    for _ in range(50):
+        group = np.argmax(points @ centers.T / np.maximum(np.linalg.norm(centers, axis=1), 1e-9), axis=1)
+        new = np.stack([points[group == k].mean(axis=0) if (group == k).any() else centers[k] for k in range(kinds)])
+        if np.allclose(new, centers):
+            break
+        centers = new
+    found[bad, group] = 1
+    return found
 
 
 def fit_linear(x: np.ndarray, y: np.ndarray, steps: int = 200, decay: float = 3e-4) -> np.ndarray:
@@ -72,12 +113,13 @@ def _chance(score: np.ndarray) -> np.ndarray:
 class ToxicityChain:
     """Linear models of the categories, in order."""
 
-    def __init__(self, terms: Sequence[np.ndarray], labels: np.ndarray, folds: int = FOLDS):
-        n = len(terms)
+    def __init__(self, telling: np.ndarray, terms: Sequence[np.ndarray], labels: np.ndarray,
+                 kinds: int = 0, folds: int = FOLDS):
+        """``telling`` are the terms to go by. ``kinds`` found kinds come before the labels' categories."""
+        n, self.terms = len(terms), telling
         rows = np.repeat(np.arange(n), [len(t) for t in terms])
-        flat = np.concatenate([np.asarray(t, np.int64) for t in terms]) if n else np.zeros(0, np.int64)
-        self.terms = self._telling_terms(rows, flat, labels.max(axis=1)) if n else flat
-        x = self.matrix(rows, flat, n)
+        x = self.matrix(rows, np.concatenate([np.asarray(t, np.int64) for t in terms]), n)
+        labels = np.hstack([toxic_kinds(x, labels[:, -1], kinds), labels])
         fold = np.arange(n) % folds
         self.weights = []
         for category in labels.T:
@@ -87,17 +129,6 @@ class ToxicityChain:
             self.weights.append(fit_linear(x, category))
             x = np.hstack([x, 4 * outside[:, None]])
 
-    @staticmethod
-    def _telling_terms(rows: np.ndarray, flat: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-        """The terms whose documents differ most from the rest in their share of toxic ones."""
-        size = 1 << TERM_BITS
-        found, bad = np.bincount(flat, minlength=size), np.bincount(flat, toxic[rows], minlength=size)
-        share = toxic.mean()
-        gain = (bad - found * share) ** 2 / (found * share * (1 - share) + 1)
-        gain[found < 3] = 0
-        best = np.argsort(-gain, kind="stable")[:MAX_TERMS]
-        return np.sort(best[gain[best] > 0])
-
     def matrix(self, rows: np.ndarray, flat: np.ndarray, n: int) -> np.ndarray:
         """One row per document with 1 for each telling term that it has."""
         x = np.zeros((n, len(self.terms)), np.float32)
@@ -120,22 +151,26 @@ class ToxicityChain:
         return np.stack(found, axis=1)
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str],
+def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], kinds: int = 0,
           sample: int = SAMPLE_DOCUMENTS) -> ToxicityChain | None:
     """Fit the chain on at most ``sample`` labelled documents; None without any.
 
-    ``labels`` has doc_id and a 0/1 column per category; rows with a null are left out.
+    ``labels`` has doc_id and a 0/1 column per category; rows with a null are
+    left out. ``kinds`` are found among the documents of the last category.
     """
     picked = (labels.dropna(subset=["doc_id", *categories])
               .select(F.col("doc_id").alias("_labelled"), *[F.col(c).cast("int").alias(c) for c in categories])
               .dropDuplicates(["_labelled"]).orderBy(F.xxhash64("_labelled"), "_labelled").limit(sample))
     ids = F.broadcast(picked)  # at most ``sample`` rows
     texts = docs.select("doc_id", "text").join(ids.select("_labelled"), F.col("doc_id") == F.col("_labelled"))
-    rows = terms_of(texts).join(ids, F.col("doc_id") == F.col("_labelled")) \
+    labelled = saved(terms_of(texts).join(ids, F.col("doc_id") == F.col("_labelled")))
+    telling = telling_terms(labelled.withColumn("_any", F.greatest(*categories, F.lit(0))), "_any")
+    known = F.array_intersect("terms", F.array(*map(F.lit, telling.tolist())).cast("array<long>"))
+    rows = labelled.select("doc_id", known.alias("terms"), *categories) \
         .toPandas().drop_duplicates("doc_id").sort_values("doc_id")
     if not len(rows):
         return None
-    return ToxicityChain(rows["terms"].tolist(), rows[list(categories)].to_numpy(np.float32))
+    return ToxicityChain(telling, rows["terms"].tolist(), rows[list(categories)].to_numpy(np.float32), kinds)
 
 
 def score_documents(docs: DataFrame, chain: ToxicityChain | None, categories: Sequence[str],
@@ -166,3 +201,10 @@ def score_documents(docs: DataFrame, chain: ToxicityChain | None, categories: Se
 
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id long, {', '.join(f'{n} double' for n in names)}, toxic boolean")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probabilities of each kind found, and a verdict, for all ``documents``."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    chain = train(docs, labels, ["toxic"], kinds=KINDS)
+    return score_documents(docs, chain, [*(f"kind_{i + 1}" for i in range(KINDS)), "toxic"])
