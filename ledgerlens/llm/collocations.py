@@ -9,10 +9,11 @@ phrase has. Phrases are counted inside each distinct chunk, once, weighted by it
 frequency; one that starts in the part shared with the next chunk is left to that.
 
 Longer phrases are counted after shorter ones, since a phrase can only be frequent
-if both phrases that are one word shorter are. Most phrases are rare, so they are
-first counted by 40-bit hashes. A bit table of fixed size notes which hashes are
-frequent; only phrases that it passes are then counted as text. It never misses a
-frequent phrase, and a wrongly passed one is found to be rare in the second count.
+if both phrases that are one word shorter are. A bit table of fixed size notes which
+phrases of one length are frequent, and decides which longer ones are counted at all. It
+never misses a frequent phrase; a wrongly passed one is counted and found to be rare.
+Single words, most of them rare, are counted by 40-bit hashes first, and as text only
+if they stand in a frequent phrase.
 """
 
 from __future__ import annotations
@@ -184,9 +185,9 @@ def chunk_phrases(data: np.ndarray, offsets: np.ndarray, own: np.ndarray, copies
     return short_key(found[order][heads]).astype(np.int64), row[at[heads]], starts[at[heads]], stops[at[heads] + words - 1], n
 
 
-def _count(dictionary: DataFrame, words: int, parts: FrequentPhrases | None,
-           whole: FrequentPhrases | None = None) -> DataFrame:
-    """Partial counts by hash (key, n), or with ``whole`` by text (lang, phrase, n)."""
+def _count(dictionary: DataFrame, words: int, parts: FrequentPhrases | None = None,
+           whole: FrequentPhrases | None = None, as_text: bool = True) -> DataFrame:
+    """Partial counts by text (lang, phrase, n) or by hash (key, n)."""
     shared = dictionary.sparkSession.sparkContext.broadcast((parts, whole))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,13 +200,11 @@ def _count(dictionary: DataFrame, words: int, parts: FrequentPhrases | None,
                 text = data[offsets[a]:offsets[b]]
                 key, row, start, stop, n = chunk_phrases(text, offsets[a:b + 1] - offsets[a], own[a:b],
                                                          copies[a:b], salt[a:b], words, parts, whole)
-                if whole is None:
-                    columns = {"key": pa.array(key)}
-                else:
-                    columns = {"lang": batch["lang"].take(pa.array(row + a)), "phrase": slices(text, start, stop)}
+                columns = {"lang": batch["lang"].take(pa.array(row + a)),
+                           "phrase": slices(text, start, stop)} if as_text else {"key": pa.array(key)}
                 yield pa.RecordBatch.from_pydict(columns | {"n": pa.array(n, pa.int64())})
 
-    return dictionary.mapInArrow(run, "key long, n long" if whole is None else "lang string, phrase string, n long")
+    return dictionary.mapInArrow(run, "lang string, phrase string, n long" if as_text else "key long, n long")
 
 
 def _keys(phrases: DataFrame) -> DataFrame:
@@ -223,26 +222,26 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
                      table_bits: int = TABLE_BITS) -> tuple[DataFrame, DataFrame]:
     """Words of each language (lang, n), and frequent phrases with their words (lang, phrase, words, n).
 
-    Single words are counted as text only if they stand in a frequent phrase.
+    Of single words, only those inside longer frequent phrases are returned.
     """
     dictionary = saved(chunk_dictionary(docs))
     totals = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("copies")).alias("n"))
 
-    def counted(words: int, parts: FrequentPhrases | None, whole: FrequentPhrases) -> DataFrame:
-        return (_count(dictionary, words, parts, whole).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= min_count).select("lang", "phrase", F.lit(words).alias("words"), "n"))
+    def enough(words: int, parts: FrequentPhrases | None, whole: FrequentPhrases | None = None) -> DataFrame:
+        return saved(_count(dictionary, words, parts, whole).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                     .where(F.col("n") >= min_count).select("lang", "phrase", F.lit(words).alias("words"), "n"))
 
-    parts, levels = note_frequent(_count(dictionary, 1, None), min_count, table_bits), []
+    def noted(phrases: DataFrame) -> FrequentPhrases:
+        return note_frequent(_keys(phrases).withColumn("n", F.lit(1)), 1, table_bits)
+
+    parts, levels = note_frequent(_count(dictionary, 1, as_text=False), min_count, table_bits), []
     for words in range(2, max_words + 1):
-        whole = note_frequent(_count(dictionary, words, parts), min_count, table_bits)
-        levels.append(counted(words, parts, whole))
-        if not whole.bits.any():
+        levels.append(enough(words, parts))
+        parts = noted(levels[-1])
+        if not parts.bits.any():
             break
-        parts = whole
-    longer = saved(reduce(DataFrame.union, levels))
-    inside = longer.where("words = 2").select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
-    singles = counted(1, None, note_frequent(_keys(inside).withColumn("n", F.lit(1)), 1, table_bits))
-    return totals, saved(singles).union(longer)
+    inside = levels[0].select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
+    return totals, reduce(DataFrame.union, [enough(1, None, noted(inside)), *levels])
 
 
 def _part(first, size) -> F.Column:
