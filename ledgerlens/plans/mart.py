@@ -6,6 +6,8 @@ order's freight and tax. The parts of an order add up to its amounts exactly.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +19,17 @@ from ledgerlens.sources.tables import SalesTables
 from ledgerlens.sources.writers import fresh_folder, write_table
 
 
-def _units(amount: str | Column, places: int) -> Column:
-    """A decimal amount as a whole number of its smallest unit, below 10 ** 19."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return (amount * 10 ** places).cast("decimal(19,0)")
+def _units(amount: str, places: int) -> Column:
+    """A decimal amount as a whole number of its smallest unit."""
+    return (F.col(amount) * 10 ** places).cast("long")
 
 
-def _floor_div(dividend: str, divisor: str) -> Column:
-    """Whole quotient rounded down; ``divisor`` is positive."""
-    return F.expr(f"({dividend} - pmod({dividend}, {divisor})) div {divisor}")
+def _part_upto(units: str) -> Column:
+    """The order's amount times the share of its first ``units``, rounded down."""
+    exact = f"(cast(_amount as decimal(19,0)) * cast({units} as decimal(19,0)))"
+    quotient = f"({exact} div _all)"
+    # div cuts towards zero, which is up where the product is negative
+    return F.expr(f"{quotient} - if({exact} < 0 and {exact} != cast({quotient} as decimal(19,0)) * _all, 1, 0)")
 
 
 def spread_over_lines(lines: DataFrame, amounts: dict[str, str], order: str = ORDER_KEY,
@@ -40,23 +44,22 @@ def spread_over_lines(lines: DataFrame, amounts: dict[str, str], order: str = OR
     to 0.0001. So the parts add up to the amount whatever the rounding, and
     none is a full 0.0001 away from its exact proportion. Running totals go
     through an order's lines in order of their id, and Spark streams them, so
-    an order may have any number of lines.
+    an order may have any number of lines. An order's total must stay below 9 * 10 ** 12.
     """
     whole = Window.partitionBy(order)
     running = whole.orderBy(line).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum(_units(weight, 6)).over(whole)
-    share = F.when(F.col("_total") == 0, F.lit(1)).otherwise(_units(weight, 6) * F.signum("_total").cast("int"))
-    out = (lines.withColumn("_total", total)
-           .withColumn("_share", share.cast("decimal(19,0)"))
-           .withColumns({"_upto": F.sum("_share").over(running).cast("decimal(19,0)"),
-                         "_all": F.sum("_share").over(whole).cast("decimal(19,0)")})
-           .withColumn("_before", (F.col("_upto") - F.col("_share")).cast("decimal(19,0)")))
+    share = F.when(F.col("_total") == 0, F.lit(1)).otherwise(F.col("_weight") * F.signum("_total").cast("int"))
+    out = (lines.withColumn("_weight", _units(weight, 6))
+           .withColumn("_total", F.sum("_weight").over(whole))
+           .withColumn("_share", share.cast("long"))
+           .withColumns({"_upto": F.sum("_share").over(running), "_lines": F.count("*").over(whole)})
+           .withColumns({"_before": F.col("_upto") - F.col("_share"), "_all": F.when(
+               F.col("_total") == 0, F.col("_lines")).otherwise(F.abs("_total")).cast("decimal(19,0)")}))
     for amount, part in amounts.items():
         out = out.withColumn("_amount", _units(amount, 4))
-        cents = _floor_div("(_amount * _upto)", "_all") - _floor_div("(_amount * _before)", "_all")
-        out = out.withColumn(part, (cents.cast("decimal(19,0)") * F.lit(1).cast("decimal(5,4)") / 10_000)
-                             .cast("decimal(19,4)"))
-    return out.drop("_total", "_share", "_upto", "_all", "_before", "_amount")
+        units = (_part_upto("_upto") - _part_upto("_before")).cast("decimal(19,0)")
+        out = out.withColumn(part, (units * F.lit(Decimal("0.0001"))).cast("decimal(19,4)"))
+    return out.drop("_weight", "_total", "_share", "_upto", "_lines", "_all", "_before", "_amount")
 
 
 def line_mart(t: SalesTables) -> DataFrame:
