@@ -67,3 +67,10 @@ def test_no_single_task_window_over_growing_tables(spark, name):
     for i, line in enumerate(lines):
         if "SinglePartition" in line:
             assert any(p in lines[i - 1] for p in BOUNDED_GATHERS), lines[i - 1]
+
+
+def test_lines_are_shuffled_once_for_copies_and_orders(spark):
+    from ledgerlens.plans import facts
+
+    text = plan(facts.order_lines(SalesTables(spark, data_dir("sf0.001")), ["customer_id"], ["product_id"]))
+    assert text.count("Arguments: hashpartitioning(") == 2     # lines and orders
