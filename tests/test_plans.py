@@ -74,3 +74,13 @@ def test_lines_are_shuffled_once_for_copies_and_orders(spark):
 
     text = plan(facts.order_lines(SalesTables(spark, data_dir("sf0.001")), ["customer_id"], ["product_id"]))
     assert text.count("Arguments: hashpartitioning(") == 2     # lines and orders
+
+
+def test_sales_tables_are_read_in_small_tasks(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    assert SalesTables(spark, data_dir("sf0.001")).territory.sparkSession.conf.get(size) == "8m"
+    assert spark.conf.get(size) == before
+    chosen = spark.newSession()
+    chosen.conf.set(size, "3m")
+    assert SalesTables(chosen, data_dir("sf0.001")).territory.sparkSession.conf.get(size) == "3m"
