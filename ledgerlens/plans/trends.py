@@ -204,9 +204,7 @@ def product_pair_affinity(spark: SparkSession, root: str, min_share: float = 0.0
     paired across many tasks.
     """
     t = _tables(spark, root)
-    baskets = checkpointed(facts.lines(t, ["product_id"])
-                           .join(facts.orders(t, []), "sales_order_id", "left_semi")
-                           .select("sales_order_id", "product_id").distinct())
+    baskets = checkpointed(facts.order_products(t).join(facts.orders(t, []), "sales_order_id", "left_semi"))
     n = baskets.select("sales_order_id").distinct().agg(F.count("*").alias("n"))
     n_baskets = n.select("n").scalar()
     threshold = F.greatest(F.lit(min_count).cast("double"), F.lit(min_share) * n_baskets)

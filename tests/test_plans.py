@@ -84,3 +84,10 @@ def test_sales_tables_are_read_in_small_tasks(spark):
     chosen = spark.newSession()
     chosen.conf.set(size, "3m")
     assert SalesTables(chosen, data_dir("sf0.001")).territory.sparkSession.conf.get(size) == "3m"
+
+
+def test_baskets_are_read_without_line_ids(spark):
+    from ledgerlens.plans import facts
+
+    text = plan(facts.order_products(SalesTables(spark, data_dir("sf0.001"))))
+    assert "sales_order_detail_id" not in text and text.count("Arguments: hashpartitioning(") == 1
