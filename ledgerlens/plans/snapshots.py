@@ -31,7 +31,7 @@ def customer_months(t: SalesTables) -> DataFrame:
         F.max(F.to_date("order_date")).alias("last_day"))
     categories = t.product.select("product_id", "product_subcategory_id").join(F.broadcast(
         t.product_subcategory.select("product_subcategory_id", "product_category_id")), "product_subcategory_id")
-    bought = (facts.order_lines(t, ["customer_id", "order_date"], ["product_id"])
+    bought = (facts.order_products(t).join(facts.orders(t, ["customer_id", "order_date"]), "sales_order_id")
               .select("customer_id", month, "product_id").distinct().join(categories, "product_id")
               .groupBy("customer_id", "month").agg(F.collect_set("product_category_id").alias("categories")))
     entry = F.struct("month", "orders", "revenue", "last_day",
