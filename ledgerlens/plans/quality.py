@@ -14,7 +14,6 @@ from ledgerlens.functions.columns import first_match
 from ledgerlens.operators.current import current_orders, distinct_lines
 from ledgerlens.plans import facts
 from ledgerlens.plans.oracle_sql import CURRENT_ORDERS, DISTINCT_LINES
-from ledgerlens.session import checkpointed
 from ledgerlens.sources.schemas import SCHEMAS, TABLES
 from ledgerlens.sources.tables import SalesTables, read_table
 from ledgerlens.sources.writers import fresh_folder, write_table
@@ -34,6 +33,15 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], purpose: str) ->
             for name, df in tables.items()}
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once and read back, for two tables to be taken from it.
+
+    Wide rows take a fifth of a checkpoint's room as parquet.
+    """
+    spark = df.sparkSession
+    return spark.read.parquet(write_table(df, fresh_folder(spark, purpose)))
+
+
 def order_header_current(spark: SparkSession, root: str) -> DataFrame:
     """The current-order table, written: per order its highest revision,
     every column as delivered."""
@@ -78,7 +86,7 @@ def line_checks(t: SalesTables) -> DataFrame:
 def order_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Lines that break a rule, with the first rule broken. Writes the clean
     lines and the quarantine as two tables and returns the quarantine."""
-    checked = checkpointed(line_checks(_tables(spark, root)))
+    checked = _stored(line_checks(_tables(spark, root)), "checked-lines")
     written = publish(spark, {
         "clean_lines": checked.where(F.col("reason").isNull()).drop("reason"),
         "quarantined_lines": checked.where(F.col("reason").isNotNull()).select(
@@ -112,7 +120,7 @@ def order_header_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Current orders that break a rule, with the first rule broken. Writes
     the clean orders and the quarantine as two tables and returns the
     quarantine."""
-    checked = checkpointed(order_checks(_tables(spark, root)))
+    checked = _stored(order_checks(_tables(spark, root)), "checked-orders")
     written = publish(spark, {
         "clean_orders": checked.where(F.col("reason").isNull()).drop("reason"),
         "quarantined_orders": checked.where(F.col("reason").isNotNull()).select(
@@ -126,8 +134,8 @@ def clean_orders(t: SalesTables) -> DataFrame:
 
 def write_quarantine(t: SalesTables, target: str) -> dict[str, str]:
     """Write clean and quarantined lines and orders as four tables under ``target``."""
-    lines = checkpointed(line_checks(t))
-    orders = checkpointed(order_checks(t))
+    lines = _stored(line_checks(t), "checked-lines")
+    orders = _stored(order_checks(t), "checked-orders")
     out = {
         "clean_lines": lines.where(F.col("reason").isNull()).drop("reason"),
         "quarantined_lines": lines.where(F.col("reason").isNotNull())

@@ -1,5 +1,7 @@
 """Schema checks, quarantines and the typed load."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from conftest import data_dir
 from ledgerlens.jobs import JOBS
 from ledgerlens.operators.current import distinct_lines
 from ledgerlens.plans import quality
+from ledgerlens.session import checkpoint_dir
 from ledgerlens.sources.tables import SalesTables, SchemaMismatch, read_table
 
 
@@ -64,3 +67,11 @@ def test_rows_missing_required_values_are_rejected(spark, tmp_tables):
     ids = {r.territory_id for r in territory.territory_growth_profit(spark, root).collect()}
     assert ids == {1}
     assert read_table(spark, root, "territory").count() == 2
+
+
+def test_quarantine_keeps_no_checkpoint(spark):
+    """Checked lines are stored as a table; a checkpoint of such wide rows takes several times the room."""
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("rdd-*"))
+    quality.order_line_quarantine(spark, data_dir("sf0.001"))
+    assert set(folder.glob("rdd-*")) == before
