@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators.compaction import merged_span
 from ledgerlens.plans.oracle_sql import CURRENT_ORDERS, DISTINCT_LINES
+from ledgerlens.session import small_task_session
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.tables import SalesTables
 from ledgerlens.sources.writers import fresh_folder
@@ -65,7 +66,8 @@ class CategorySalesSink:
         fields = [F.first(field.name).alias(field.name) for field in LINES.fields[2:]]
         lines = (stored.select(*LINES.fieldNames(), F.lit(False).alias("_new"))
                  .union(arrived.where("line is not null").select(ORDER, "line.*", F.lit(True)))
-                 .groupBy(ORDER, LINE).agg(*fields, F.min("_new").alias("_new")))
+                 # an order's lines stay together, so that sales per order need no other shuffle
+                 .repartition(ORDER).groupBy(ORDER, LINE).agg(*fields, F.min("_new").alias("_new")))
         self._store(spark, self.versions, new_versions, VERSIONS, batch_id)
         self._store(spark, self.lines, lines.where("_new").select(*LINES.fieldNames()), LINES, batch_id)
         self._sales(spark, lines, versions).write.parquet(new_attempt(self.job.output, batch_id))
@@ -74,11 +76,12 @@ class CategorySalesSink:
     def _sales(self, spark: SparkSession, lines: DataFrame, versions: DataFrame) -> DataFrame:
         """Sales of the touched orders now, less what they were before."""
         t = SalesTables(spark, self.tables)
-        categories = t.product.select("product_id", "product_subcategory_id").join(F.broadcast(
-            t.product_subcategory.select("product_subcategory_id", "product_category_id")), "product_subcategory_id")
+        # joined one by one: Spark knows the catalogue's size and needn't shuffle lines for it while it is small
+        products = t.product.select("product_id", "product_subcategory_id")
+        categories = F.broadcast(t.product_subcategory.select("product_subcategory_id", "product_category_id"))
         sides = F.array(F.struct(F.lit(-1).alias("sign"), F.when(~F.col("_new"), F.col("before")).alias("version")),
                         F.struct(F.lit(1).alias("sign"), F.col("now").alias("version")))
-        counted = (lines.join(versions, ORDER).join(categories, "product_id")
+        counted = (lines.join(versions, ORDER).join(products, "product_id").join(categories, "product_subcategory_id")
                    .withColumn("side", F.explode(sides))
                    .where(F.col("side.version").isNotNull() & (F.col("side.version.status") != CANCELLED))
                    .groupBy(ORDER, "product_category_id", "side.sign", "side.version.order_day")
@@ -99,6 +102,7 @@ class CategorySalesSink:
 def category_sales_stream(spark: SparkSession, headers: str, lines: str, tables: str, target: str | None = None,
                           max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     """Process what both feeds hold and return the running table. The same ``target`` resumes."""
+    spark = small_task_session(spark)
     job = StreamJob(target or fresh_folder(spark, "stream-category-sales"))
     feeds = both_feeds(feed_stream(spark, headers, HEADER, max_files_per_trigger),
                        feed_stream(spark, lines, DETAIL, max_files_per_trigger))

@@ -5,8 +5,10 @@ import datetime as dt
 import pytest
 
 import builders as b
+from conftest import data_dir
 from ledgerlens.sources.schemas import SCHEMAS
-from ledgerlens.streaming.category_sales import category_sales_stream
+from ledgerlens.streaming.category_sales import CategorySalesSink, category_sales_stream
+from ledgerlens.streaming.feeds import StreamJob
 
 MAY, JUNE = dt.datetime(2024, 5, 1, 9), dt.datetime(2024, 6, 1)
 
@@ -45,3 +47,17 @@ def test_whatever_arrives_first(feeds):
     assert feeds(orders=[b.order(1, 1, 1, JUNE, 1, revision=4)]) == {
         (5, 5): (1, 1, 1), (6, 5): (1, 3, 15), (6, 6): (1, 2, 7)}
     assert feeds() == {(5, 5): (1, 1, 1), (6, 5): (1, 3, 15), (6, 6): (1, 2, 7)}
+
+
+def test_lines_are_shuffled_once(spark):
+    """Lines that lie together by order are summed per order and category without moving again."""
+    lines = spark.range(0, 9).selectExpr("id % 3 AS sales_order_id", "id AS sales_order_detail_id", "id AS product_id",
+                                         "1 AS order_qty", "1.5BD AS line_total", "true AS _new").repartition("sales_order_id")
+    versions = spark.range(3).selectExpr(
+        "id AS sales_order_id", "named_struct('order_day', DATE'2024-01-01', 'status', 5) AS now").selectExpr(
+        "*", "if(sales_order_id < 0, now, null) AS before")
+    sink = CategorySalesSink(StreamJob("unused"), data_dir("sf0.001"))
+    sales = sink._sales(spark, lines, versions)
+    text = sales._sc._jvm.PythonSQLUtils.explainString(sales._jdf.queryExecution(), "simple")
+    assert text.count("Exchange hashpartitioning(product_id") == 0
+    assert text.count("Exchange hashpartitioning(sales_order_id") == 1
