@@ -40,6 +40,9 @@ TRIGGER_EVERY = 32
 MAX_CHUNK_WORDS = 4096
 HASH_BITS = 40
 TABLE_BITS = 25
+# Pairs are most of what is counted as text. They are counted in so many shares, one after the other,
+# and only one share's rows are on disk at a time.
+PAIR_SHARES = 3
 
 _BLANK, _BREAK = ord(" "), ord("\n")
 _ENDS_PIECE = np.zeros(256, bool)
@@ -150,11 +153,12 @@ def note_frequent(counted: DataFrame, min_count: int, table_bits: int = TABLE_BI
 
 def chunk_phrases(data: np.ndarray, offsets: np.ndarray, own: np.ndarray, copies: np.ndarray,
                   salt: np.ndarray, words: int, parts: FrequentPhrases | None = None,
-                  whole: FrequentPhrases | None = None) -> tuple[np.ndarray, ...]:
+                  whole: FrequentPhrases | None = None, share: tuple[int, int] = (0, 1)) -> tuple[np.ndarray, ...]:
     """(key, row, start, stop, n) of each different phrase of ``words`` words; ``n`` sums ``copies``.
 
     ``salt`` tells the languages of the rows apart. ``parts`` has to pass both
-    phrases that are one word shorter, and ``whole`` the phrase itself.
+    phrases that are one word shorter, and ``whole`` the phrase itself. With a
+    ``share`` of (i, k) only the i-th of k shares of all phrases is returned.
     """
     kind = np.ones(256, bool)
     kind[[_BLANK, _BREAK]] = False
@@ -177,6 +181,9 @@ def chunk_phrases(data: np.ndarray, offsets: np.ndarray, own: np.ndarray, copies
     if whole:
         passed = whole(found)
         at, found = at[passed], found[passed]
+    if share[1] > 1:
+        own_share = found % np.uint64(share[1]) == share[0]
+        at, found = at[own_share], found[own_share]
     if not len(at):
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     order = np.argsort(found)
@@ -186,7 +193,8 @@ def chunk_phrases(data: np.ndarray, offsets: np.ndarray, own: np.ndarray, copies
 
 
 def _count(dictionary: DataFrame, words: int, parts: FrequentPhrases | None = None,
-           whole: FrequentPhrases | None = None, as_text: bool = True) -> DataFrame:
+           whole: FrequentPhrases | None = None, as_text: bool = True,
+           share: tuple[int, int] = (0, 1)) -> DataFrame:
     """Partial counts by text (lang, phrase, n) or by hash (key, n)."""
     shared = dictionary.sparkSession.sparkContext.broadcast((parts, whole))
 
@@ -199,7 +207,7 @@ def _count(dictionary: DataFrame, words: int, parts: FrequentPhrases | None = No
             for a, b in row_blocks(offsets, 1 << 22):
                 text = data[offsets[a]:offsets[b]]
                 key, row, start, stop, n = chunk_phrases(text, offsets[a:b + 1] - offsets[a], own[a:b],
-                                                         copies[a:b], salt[a:b], words, parts, whole)
+                                                         copies[a:b], salt[a:b], words, parts, whole, share)
                 columns = {"lang": batch["lang"].take(pa.array(row + a)),
                            "phrase": slices(text, start, stop)} if as_text else {"key": pa.array(key)}
                 yield pa.RecordBatch.from_pydict(columns | {"n": pa.array(n, pa.int64())})
@@ -228,8 +236,12 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     totals = dictionary.groupBy("lang").agg(F.sum(F.col("own") * F.col("copies")).alias("n"))
 
     def enough(words: int, parts: FrequentPhrases | None, whole: FrequentPhrases | None = None) -> DataFrame:
-        return saved(_count(dictionary, words, parts, whole).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-                     .where(F.col("n") >= min_count).select("lang", "phrase", F.lit(words).alias("words"), "n"))
+        shares = PAIR_SHARES if words == 2 else 1
+        return reduce(DataFrame.union, [
+            saved(_count(dictionary, words, parts, whole, share=(i, shares))
+                  .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+                  .where(F.col("n") >= min_count).select("lang", "phrase", F.lit(words).alias("words"), "n"))
+            for i in range(shares)])
 
     def noted(phrases: DataFrame) -> FrequentPhrases:
         return note_frequent(_keys(phrases).withColumn("n", F.lit(1)), 1, table_bits)

@@ -95,3 +95,18 @@ def test_copies_share_chunks(spark, rows):
 
 def test_empty_table(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_shares_hold_each_phrase_once(rows):
+    """Shares of the phrases are disjoint and together give all of them."""
+    chunk, own, _ = collocations.cut_chunks(*text_buffer(pa.array([r[1] for r in rows])))
+    data, offsets = text_buffer(chunk)
+
+    def phrases(share: tuple[int, int]) -> list[tuple[bytes, int]]:
+        _, _, start, stop, n = collocations.chunk_phrases(
+            data, offsets, own, np.ones(len(own), np.int64), np.zeros(len(own), np.uint64), 2, share=share)
+        return [(bytes(data[a:b]), c) for a, b, c in zip(start, stop, n)]
+
+    shares = [phrases((i, 3)) for i in range(3)]
+    assert all(shares)
+    assert sorted(sum(shares, [])) == sorted(phrases((0, 1)))
