@@ -15,6 +15,7 @@ no result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ CODE_BITS = 22
 START = 0
 BACKOFF = 0.4
 MIN_DOCUMENTS = 2
+# Documents are scored in so many shares, one after the other, and only one share's pairs are on disk at a time.
+SHARES = 3
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -132,20 +135,26 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF, min_documents: in
     # Rare words are scored alone in any case, below. Here they get what a known pair adds to that.
     extra = F.when(F.col("second") < 0, direct - alone(F.col("first"))).otherwise(direct)
     words = coded.union(rare)
-    known = (seen.where(both).join(F.broadcast(named(coded, "first")), code_1 == F.col("_first"))
+    known = saved(seen.where(both).join(F.broadcast(named(coded, "first")), code_1 == F.col("_first"))
              .select("first", "second", direct.alias("value"))
              .union(seen.where(~both).join(named(words, "first"), F.col("first") == F.col("_first"))
                     .join(named(words, "second"), F.col("second") == F.col("_second"))
                     .select("first", "second", extra.alias("value"))))
     second = F.when(both, code_2).otherwise(F.col("second"))
-    scored = (pairs.join(known, ["first", "second"], "left")
-              .join(F.broadcast(named(coded, "second")), second == F.col("_second"), "left")
-              .select("doc_id", "n", (F.col("n") * F.coalesce(
-                  "value", alone(F.when(both, code_1).otherwise(F.col("first"))), F.lit(0.0))).alias("score")))
-    rest = (pairs.where(F.col("second") < 0).join(named(rare, "second"), F.col("second") == F.col("_second"))
-            .select("doc_id", F.lit(0).alias("n"), (F.col("n") * alone(F.col("first"))).alias("score")))
-    sums = scored.union(rest).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.sum("n").alias("n"), F.sum("score").alias("score"))
+
+    def summed(share: DataFrame) -> DataFrame:
+        pairs = word_pairs(share, common)
+        scored = (pairs.join(known, ["first", "second"], "left")
+                  .join(F.broadcast(named(coded, "second")), second == F.col("_second"), "left")
+                  .select("doc_id", "n", (F.col("n") * F.coalesce(
+                      "value", alone(F.when(both, code_1).otherwise(F.col("first"))), F.lit(0.0))).alias("score")))
+        rest = (pairs.where(F.col("second") < 0).join(named(rare, "second"), F.col("second") == F.col("_second"))
+                .select("doc_id", F.lit(0).alias("n"), (F.col("n") * alone(F.col("first"))).alias("score")))
+        return saved(scored.union(rest).groupBy(F.col("doc_id").alias("_doc")).agg(
+            F.sum("n").alias("n"), F.sum("score").alias("score")))
+
+    sums = reduce(DataFrame.union, [
+        summed(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)) == i)) for i in range(SHARES)])
     copies = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
     whole = copies.join(sums, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
     n, score = (F.coalesce(F.col(c) / F.col("copies"), F.lit(0.0)) for c in ("n", "score"))

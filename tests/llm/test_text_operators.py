@@ -259,6 +259,18 @@ def test_every_rare_word_is_scored_by_its_own_count(spark, common_share):
     assert got[40]["mean_log10_score"] == min(r["mean_log10_score"] for r in got.values())
 
 
+def test_scoring_in_shares_changes_no_score(spark, monkeypatch):
+    rows = [(i // 2 or None, prose(i % 7, 12, "ab")) for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = []
+    for shares in (1, 4):
+        monkeypatch.setattr(backoff_scores, "SHARES", shares)
+        scores = backoff_scores.score_documents(table).collect()
+        got.append(sorted((r["doc_id"] or -1, r["n_words"], round(r["log10_score"], 9)) for r in scores))
+    assert len(got[0]) == len(rows)
+    assert got[0] == got[1]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
     table = [(i, prose(i, 40) + (f" zorg{'ab'[i // 10 % 2]} {prose(i, 1)}" if i % 5 == 0 else ""), int(i % 5 == 0))
