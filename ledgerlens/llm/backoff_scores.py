@@ -6,10 +6,11 @@ word's overall share counts instead, times a constant (stupid backoff). A
 document's own text alone never vouches for a pair.
 
 Every different word counts for itself, however rare. Words are told apart by
-64-bit hashes, and all counts stay in partitioned tables that are joined by
-hash. Only words above a fixed share of the corpus, whose number that share
-bounds, also get short codes. They make most pairs one small number and change
-no result.
+64-bit hashes. Those above a fixed share of the corpus, whose number that share
+bounds, have short codes, and every task knows their counts. Pairs of the most
+frequent words are scored where the text is read. All other pairs travel once,
+to a task that has every occurrence of the pair and of its rare word, so that it
+can both count and score them.
 """
 
 from __future__ import annotations
@@ -19,20 +20,25 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import IS_WORD, mixed, read_table, row_blocks, saved, term_hashes, text_buffer
 
-# Words that make up at least one in so many of the corpus have codes, from 1 on.
+# Words that make up at least one in so many of the corpus have codes, from 1 on, the most frequent first.
 COMMON_SHARE = 1 << 21
 CODE_BITS = 22
+# Codes below this are frequent words. Any pair with another word makes up less than one in so many pairs.
+FREQUENT = 1 << 10
 # Stands before each text and is counted once per text with words.
 START = 0
 BACKOFF = 0.4
 MIN_DOCUMENTS = 2
-# Documents are scored in so many shares, one after the other, and only one share's pairs are on disk at a time.
-SHARES = 3
+# Pairs are scored in so many shares, one after the other, and only one share is on disk at a time.
+SHARES = 2
+# About so many words' pairs are scored by one task.
+TASK_WORDS = 1 << 21
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -45,6 +51,29 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield first, (hashes | np.uint64(1 << 63)).view(np.int64), before
 
 
+def _pairs(batch: pa.RecordBatch, common: tuple[np.ndarray, np.ndarray]
+           ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """First word, second word and row of every word pair, for blocks of rows.
+
+    ``common`` has the sorted hashes of the words with codes, and the codes.
+    """
+    known, codes = common
+    for row, words, before in _words(batch):
+        if len(words) == 0:
+            continue
+        if len(known):
+            place = np.minimum(np.searchsorted(known, words), len(known) - 1)
+            words = np.where(known[place] == words, codes[place], words)
+        first = np.concatenate([[START], words[:-1]])
+        sizes = np.diff(before)
+        first[before[:-1][sizes > 0]] = START
+        yield first, words, np.repeat(np.arange(row, row + len(sizes)), sizes)
+
+
+def _are_frequent(first: np.ndarray, second: np.ndarray, frequent: int) -> np.ndarray:
+    return (first >= 0) & (first < frequent) & (second >= 0) & (second < frequent)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, n): how often each word hash occurs, and ``START``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,42 +87,113 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_pairs(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(doc_id, first, second, n): each different word pair of every text and how often it occurs.
+def count_frequent_pairs(docs: DataFrame, common: Broadcast, frequent: int) -> DataFrame:
+    """(pair, n, documents) of pairs of frequent words; ``pair`` is first * ``frequent`` + second."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, documents = np.zeros((2, frequent ** 2), np.int64)
+        for batch in batches:
+            for first, second, rows in _pairs(batch, common.value):
+                chosen = _are_frequent(first, second, frequent)
+                pairs = first[chosen] * frequent + second[chosen]
+                found, times = np.unique(rows[chosen] * frequent ** 2 + pairs, return_counts=True)
+                found %= frequent ** 2
+                np.add.at(n, found, times)
+                np.add.at(documents, found, 1)
+        pairs = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(pairs), pa.array(n[pairs]), pa.array(documents[pairs])], names=["pair", "n", "documents"])
+
+    return (docs.select("text").mapInArrow(run, "pair long, n long, documents long")
+            .groupBy("pair").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
+
+
+def score_frequent_pairs(docs: DataFrame, common: Broadcast, values: Broadcast, frequent: int) -> DataFrame:
+    """(doc_id, copies, n, score) of every row: 1, its words, and the sum of ``values`` over its frequent pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, score = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+            for first, second, rows in _pairs(batch, common.value):
+                n += np.bincount(rows, minlength=len(n))
+                chosen = _are_frequent(first, second, frequent)
+                score += np.bincount(rows[chosen], values.value[first[chosen] * frequent + second[chosen]], len(n))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(np.ones(len(n), np.int64)), pa.array(n), pa.array(score)],
+                names=["doc_id", "copies", "n", "score"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, copies long, n long, score double")
 
-    ``common`` has the hashes of the words with codes, by code from 1 on. If
-    both words have codes, ``second`` is 0 and ``first`` holds the two codes.
-    """
-    order = np.argsort(common)
-    shared = docs.sparkSession.sparkContext.broadcast((common[order], order + 1))
 
+def other_pairs(docs: DataFrame, common: Broadcast, frequent: int, share: int, shares: int) -> DataFrame:
+    """(doc_id, home, other, n): each different pair of every text with a word that is not frequent.
+
+    Rows with the same ``home`` belong together. If both words have codes,
+    ``home`` holds the two and ``other`` is 0. Else ``home`` is the second word
+    if that is rare, or the first, and then ``n``, how often the pair occurs,
+    is negative. Pairs of two different rare words have a row for each.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, codes = shared.value
         for batch in batches:
-            for row, words, before in _words(batch):
-                if len(words) == 0:
-                    continue
-                if len(known):
-                    place = np.minimum(np.searchsorted(known, words), len(known) - 1)
-                    words = np.where(known[place] == words, codes[place], words)
-                first = np.concatenate([[START], words[:-1]])
-                sizes = np.diff(before)
-                first[before[:-1][sizes > 0]] = START
-                rows = np.repeat(np.arange(len(sizes)), sizes)
-                keys = mixed(mixed(first.view(np.uint64) * _FACTORS[0] + rows.astype(np.uint64) * _FACTORS[1])
-                             + words.view(np.uint64) * _FACTORS[2])
+            for first, second, rows in _pairs(batch, common.value):
+                rare_1, rare_2 = first < 0, second < 0
+                home = np.where(rare_2, second, np.where(rare_1, first, first << CODE_BITS | second))
+                other = np.where(rare_2, first, np.where(rare_1, second, 0))
+                once = np.flatnonzero(~_are_frequent(first, second, frequent))
+                again = np.flatnonzero(rare_1 & rare_2 & (first != second))
+                at_first = np.concatenate([(rare_1 & ~rare_2)[once], np.ones(len(again), bool)])
+                home = np.concatenate([home[once], first[again]])
+                other = np.concatenate([other[once], second[again]])
+                rows = np.concatenate([rows[once], rows[again]])
+                mine = mixed(home.view(np.uint64)) % np.uint64(shares) == share
+                home, other, rows, at_first = home[mine], other[mine], rows[mine], at_first[mine]
+                keys = mixed(mixed(home.view(np.uint64) * _FACTORS[0] + rows.astype(np.uint64) * _FACTORS[1])
+                             + other.view(np.uint64) * _FACTORS[2] + at_first)
                 _, at, n = np.unique(keys, return_index=True, return_counts=True)
                 order = np.argsort(at)
                 at, n = at[order], n[order]
-                first, second = first[at], words[at]
-                short = (first >= 0) & (second >= 0)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(pa.array(rows[at] + row)),
-                     pa.array(np.where(short, first << CODE_BITS | second, first)),
-                     pa.array(np.where(short, 0, second)), pa.array(n.astype(np.int32))],
-                    names=["doc_id", "first", "second", "n"])
+                    [batch["doc_id"].take(pa.array(rows[at])), pa.array(home[at]), pa.array(other[at]),
+                     pa.array(np.where(at_first[at], -n, n).astype(np.int32))],
+                    names=["doc_id", "home", "other", "n"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, home long, other long, n int")
+
+
+def score_other_pairs(pairs: DataFrame, logs: Broadcast, total: int, backoff: float, min_documents: int) -> DataFrame:
+    """(doc_id, score) for each row of ``other_pairs``, which must lie together by ``home``.
+
+    ``logs`` has the logarithm of how often each word with a code occurs.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if not parts:
+            return
+        table = pa.Table.from_batches(parts)
+        home, other, n = (table[name].to_numpy() for name in ("home", "other", "n"))
+        at_first, n = n < 0, np.abs(n)
+        _, pair, documents = np.unique(
+            mixed(home.view(np.uint64) * _FACTORS[0] + at_first) + other.view(np.uint64) * _FACTORS[2],
+            return_inverse=True, return_counts=True)
+        known = (documents >= min_documents)[pair]
+        log_pair = np.log10(np.bincount(pair, n))[pair]
+        # each occurrence of a rare word is the second word of one pair
+        rare = home < 0
+        _, word = np.unique(home[rare], return_inverse=True)
+        log_home = np.zeros(len(home))
+        log_home[rare] = np.log10(np.bincount(word, np.where(at_first, 0, n)[rare]))[word]
+
+        def log_count(words: np.ndarray) -> np.ndarray:
+            return np.where(words >= 0, logs.value[np.maximum(words, 0)], np.where(words == home, log_home, 0.0))
+
+        first = np.where(rare, np.where(at_first, home, other), home >> CODE_BITS)
+        second = np.where(rare, np.where(at_first, other, home), home & ((1 << CODE_BITS) - 1))
+        # the first word of a text has no context to back off from
+        alone = log_count(second) + np.where(first == START, 0.0, np.log10(backoff)) - np.log10(total)
+        # of two rare words, the first one's row adds only what its own count changes
+        counted = ~(at_first & (other < 0))
+        value = np.where(known, log_pair * counted - log_count(first), alone * counted)
+        yield from pa.table({"doc_id": table["doc_id"], "score": n * value}).to_batches(1 << 16)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, first long, second long, n int")
+    return pairs.mapInArrow(run, "doc_id long, score double")
 
 
 def score_documents(docs: DataFrame, backoff: float = BACKOFF, min_documents: int = MIN_DOCUMENTS,
@@ -106,60 +206,40 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF, min_documents: in
     their average. An empty table gives no rows. ``common_share``, at most
     ``COMMON_SHARE``, decides which words have codes and changes no score.
     """
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
+    frequent, shares = FREQUENT, SHARES
     counts = saved(count_words(docs))
     total = counts.where(F.col("word") != START).agg(F.sum("n")).first()[0] or 1
-    is_common = F.col("n") * common_share >= total
-    top = counts.where((F.col("word") != START) & is_common).toArrow()
-    by_count = np.argsort(-top["n"].to_numpy(), kind="stable")
-    common = top["word"].to_numpy()[by_count]
     texts = counts.where(F.col("word") == START).agg(F.sum("n")).first()[0] or 0
-    coded = spark.createDataFrame(pa.table({
-        "word": np.arange(len(common) + 1), "n": np.append(texts, top["n"].to_numpy()[by_count]).astype(np.int64)}))
-    rare = counts.where((F.col("word") != START) & ~is_common)
-
-    def named(table: DataFrame, name: str) -> DataFrame:
-        return table.select(F.col("word").alias(f"_{name}"), F.col("n").alias(f"n_{name}"))
-
-    def alone(first: Column) -> Column:
-        # the first word of a text has no context to back off from
-        return F.log10(F.when(first == START, 1.0).otherwise(backoff) * F.col("n_second") / F.lit(float(total)))
-
-    pairs = word_pairs(docs, common)
-    both = F.col("second") == 0
-    code_1 = F.shiftright("first", CODE_BITS)
-    code_2 = F.col("first").bitwiseAND(F.lit((1 << CODE_BITS) - 1))
-    seen = saved(pairs.groupBy("first", "second").agg(F.sum("n").alias("n_pair"), F.count(F.lit(1)).alias("documents"))
-                 .where(F.col("documents") >= min_documents).drop("documents"))
-    direct = F.log10(F.col("n_pair") / F.col("n_first"))
-    # Rare words are scored alone in any case, below. Here they get what a known pair adds to that.
-    extra = F.when(F.col("second") < 0, direct - alone(F.col("first"))).otherwise(direct)
-    words = coded.union(rare)
-    known = saved(seen.where(both).join(F.broadcast(named(coded, "first")), code_1 == F.col("_first"))
-             .select("first", "second", direct.alias("value"))
-             .union(seen.where(~both).join(named(words, "first"), F.col("first") == F.col("_first"))
-                    .join(named(words, "second"), F.col("second") == F.col("_second"))
-                    .select("first", "second", extra.alias("value"))))
-    second = F.when(both, code_2).otherwise(F.col("second"))
-
-    def summed(share: DataFrame) -> DataFrame:
-        pairs = word_pairs(share, common)
-        scored = (pairs.join(known, ["first", "second"], "left")
-                  .join(F.broadcast(named(coded, "second")), second == F.col("_second"), "left")
-                  .select("doc_id", "n", (F.col("n") * F.coalesce(
-                      "value", alone(F.when(both, code_1).otherwise(F.col("first"))), F.lit(0.0))).alias("score")))
-        rest = (pairs.where(F.col("second") < 0).join(named(rare, "second"), F.col("second") == F.col("_second"))
-                .select("doc_id", F.lit(0).alias("n"), (F.col("n") * alone(F.col("first"))).alias("score")))
-        return saved(scored.union(rest).groupBy(F.col("doc_id").alias("_doc")).agg(
-            F.sum("n").alias("n"), F.sum("score").alias("score")))
-
-    sums = reduce(DataFrame.union, [
-        summed(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)) == i)) for i in range(SHARES)])
-    copies = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies"))
-    whole = copies.join(sums, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    n, score = (F.coalesce(F.col(c) / F.col("copies"), F.lit(0.0)) for c in ("n", "score"))
-    return whole.select("doc_id", n.cast("long").alias("n_words"), score.alias("log10_score"),
-                        (F.col("score") / F.col("n")).alias("mean_log10_score"),
+    top = counts.where((F.col("word") != START) & (F.col("n") * common_share >= total)).toArrow().sort_by(
+        [("n", "descending")])
+    order = np.argsort(top["word"].to_numpy())
+    common = context.broadcast((top["word"].to_numpy()[order], order + 1))
+    log_counts = np.log10(np.maximum(np.append(texts, top["n"].to_numpy()), 1))
+
+    # by first and second word: what the second has alone, and then the pairs that enough documents have
+    values = np.zeros((frequent, frequent))
+    some = log_counts[:frequent]
+    values[:, :len(some)] = some + np.log10(backoff) - np.log10(total)
+    values[START] -= np.log10(backoff)
+    values = values.ravel()
+    seen = count_frequent_pairs(docs, common, frequent).where(F.col("documents") >= min_documents).select(
+        "pair", "n").toArrow()
+    pairs = seen["pair"].to_numpy()
+    values[pairs] = np.log10(seen["n"].to_numpy()) - log_counts[pairs // frequent]
+
+    logs = context.broadcast(log_counts)
+    tasks = total // (shares * TASK_WORDS) + context.defaultParallelism
+    sums = [score_frequent_pairs(docs, common, context.broadcast(values), frequent)]
+    for share in range(shares):
+        together = other_pairs(docs, common, frequent, share, shares).repartition(tasks, "home")
+        scores = score_other_pairs(together, logs, total, backoff, min_documents)
+        sums.append(saved(scores.groupBy("doc_id").agg(F.sum("score").alias("score"))).select(
+            "doc_id", F.lit(0).alias("copies"), F.lit(0).alias("n"), "score"))
+    whole = reduce(DataFrame.union, sums).groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("copies", "n", "score")))
+    return whole.select("doc_id", (F.col("n") / F.col("copies")).cast("long").alias("n_words"),
+                        (F.col("score") / F.col("copies")).alias("log10_score"),
+                        F.when(F.col("n") > 0, F.col("score") / F.col("n")).alias("mean_log10_score"),
                         F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).drop("col")
 
 

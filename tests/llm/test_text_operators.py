@@ -271,6 +271,34 @@ def test_scoring_in_shares_changes_no_score(spark, monkeypatch):
     assert got[0] == got[1]
 
 
+@pytest.mark.parametrize("frequent", [1, 5, 100])
+def test_frequent_words_change_no_score(spark, monkeypatch, frequent):
+    rng = random.Random(8)
+    names = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(rng.choices(names, [1 / (i + 1) for i in range(60)], k=40))) for i in range(30)]
+    rows += [(30, "new new new"), (31, "odd new odd"), (32, "odd new")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {r["doc_id"]: r["log10_score"] for r in backoff_scores.score_documents(table).collect()}
+    monkeypatch.setattr(backoff_scores, "FREQUENT", frequent)
+    got = {r["doc_id"]: r["log10_score"] for r in backoff_scores.score_documents(table, common_share=100).collect()}
+    assert got == pytest.approx(expected)
+
+
+def test_pairs_are_scored_without_a_join(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return saved(df)
+
+    saved = backoff_scores.saved
+    monkeypatch.setattr(backoff_scores, "saved", noted)
+    table = spark.createDataFrame([(1, "a b c"), (2, "a b d")], "doc_id long, text string")
+    noted(backoff_scores.score_documents(table))
+    assert len(plans) > 2
+    assert not [plan for plan in plans if "Join" in plan]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(1)
     table = [(i, prose(i, 40) + (f" zorg{'ab'[i // 10 % 2]} {prose(i, 1)}" if i % 5 == 0 else ""), int(i % 5 == 0))
